@@ -47,7 +47,7 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def next_id(df: DataFrame, key: str) -> Column:
+def next_id(key: str) -> Column:
     """Aggregate: the largest non-NULL key plus one, or 1 when there is none.
 
     Gaps below the maximum are never reused.

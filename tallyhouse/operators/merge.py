@@ -20,10 +20,10 @@ from tallyhouse.entities import Entity
 from tallyhouse.operators.keys import rows_equal
 
 
-def _matched(dim: DataFrame, src: DataFrame, ent: Entity) -> DataFrame:
+def _matched(dim: DataFrame, src: DataFrame, ent: Entity, carry: tuple[str, ...] = ()) -> DataFrame:
     k = ent.key
     d = dim.withColumn("_in_dim", F.lit(True)).alias("d")
-    s = src.select(*ent.columns).withColumn("_in_src", F.lit(True)).alias("s")
+    s = src.select(*ent.columns, *carry).withColumn("_in_src", F.lit(True)).alias("s")
     return d.join(s, F.col(f"d.{k}") == F.col(f"s.{k}"), "full_outer")
 
 
@@ -40,10 +40,12 @@ def merge_dimension(
 
     For a dimension with validity columns, inserted keys get
     ``valid_from = load_date`` and ``valid_to = NULL``; matched keys keep
-    both. ``load_date`` may be a column of ``src`` (e.g. a per-key date).
+    both. ``load_date`` may be a date, or the name of a date column of
+    ``src`` holding each key's own load date.
     """
     k = ent.key
-    j = _matched(dim, src, ent)
+    per_key = isinstance(load_date, str) and load_date in src.columns
+    j = _matched(dim, src, ent, (load_date,) if per_key else ())
     in_src = F.col("s._in_src").isNotNull()
     in_dim = F.col("d._in_dim").isNotNull()
     cols = [F.coalesce(F.col(f"s.{k}"), F.col(f"d.{k}")).alias(k)]
@@ -53,7 +55,7 @@ def merge_dimension(
     if extra:
         if load_date is None:
             raise ValueError(f"{ent.target} needs a load_date for inserted keys")
-        stamp = load_date_column(load_date)
+        stamp = F.col(f"s.{load_date}").cast("date") if per_key else load_date_column(load_date)
         cols.append(F.when(in_dim, F.col("d.valid_from")).otherwise(stamp).alias("valid_from"))
         cols.append(F.when(in_dim, F.col("d.valid_to")).otherwise(F.lit(None).cast("date")).alias("valid_to"))
     return j.select(*cols).select(*ent.target_schema.fieldNames())
