@@ -144,3 +144,63 @@ def rebuild_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     load_warehouse(store, DEFAULT_LOAD_DATE)
     return store.read(SALE.target, SALE.target_schema)
 
+
+
+class InitialLoadError(RuntimeError):
+    """A first delivery that a strict insert refuses."""
+
+
+def strict_insert_first_deliveries(landing, store, entities=(PRODUCT, CUSTOMER, SALE)) -> list[tuple[str, int]]:
+    """Insert each entity's first delivery into its empty staging table, in order.
+
+    All or nothing per file: a header with unknown columns, an invalid line,
+    a NULL key, a key occurring twice in the file, or a key already staged
+    fails the file, leaves that table and every later one as they are, and
+    raises. Returns (entity, rows inserted) per entity.
+    """
+    from pyspark.sql import functions as F
+
+    from tallyhouse.operators.validate import delivery_verdicts, typed_lines, with_header
+
+    for ent in entities:
+        if not store.has(ent.staging):
+            store.replace(ent.staging, landing.spark.createDataFrame([], ent.staging_schema))
+    done = []
+    for ent in entities:
+        deliveries = landing.deliveries(ent)
+        first = deliveries.agg(F.min("delivery_id")).first()[0]
+        if first is None:
+            done.append((ent.name, 0))
+            continue
+        one = deliveries.where(F.col("delivery_id") == F.lit(first))
+        feed = landing.feed(ent).where(F.col("delivery_id") == F.lit(first))
+        verdict = delivery_verdicts(one, feed, ent).first()
+        staging = store.read(ent.staging, ent.staging_schema)
+        lines = with_header(feed, one)
+        stats = lines.agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.count(ent.key) - F.count_distinct(ent.key)).alias("repeats"),
+        ).first()
+        existing = lines.join(staging.select(ent.key), ent.key, "left_semi").limit(1).count()
+        problems = []
+        if verdict["unknown_columns"]:
+            problems.append(f"unknown columns {list(verdict['unknown_columns'])}")
+        if verdict["bad_lines"]:
+            problems.append(f"{verdict['bad_lines']} invalid lines")
+        if stats["repeats"]:
+            problems.append(f"{stats['repeats']} repeated keys")
+        if existing:
+            problems.append("keys already staged")
+        if problems:
+            raise InitialLoadError(f"{ent.name} delivery {first} refused: " + "; ".join(problems))
+        typed = typed_lines(lines, ent).select(*ent.columns)
+        store.replace(ent.staging, staging.unionByName(typed))
+        done.append((ent.name, int(stats["n"])))
+    return done
+
+
+def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First load into empty staging: entity, rows inserted from its first delivery."""
+    landing, store = open_run(spark, source_dir, "initial-load", seeded=False)
+    done = strict_insert_first_deliveries(landing, store)
+    return spark.createDataFrame(done, "entity string, rows bigint")
