@@ -19,7 +19,11 @@ from tallyhouse.entities import Entity
 from tallyhouse.functions.cells import convert
 from tallyhouse.operators.validate import listed
 
-ORDER = F.struct("delivery_id", "line_no")
+
+
+def line_order():
+    """Arrival order of a line: its delivery, then its position in the file."""
+    return F.struct("delivery_id", "line_no")
 
 
 def latest_cells(lines: DataFrame, ent: Entity) -> DataFrame:
@@ -33,7 +37,7 @@ def latest_cells(lines: DataFrame, ent: Entity) -> DataFrame:
     aggs = [
         F.max_by(
             F.struct(convert(cell, F.col(cell.name)).alias("v")),
-            F.when(listed(cell.name), ORDER),
+            F.when(listed(cell.name), line_order()),
         ).alias(cell.name)
         for cell in ent.cells
     ]
