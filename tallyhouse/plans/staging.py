@@ -107,7 +107,12 @@ def load_staging(
         return StagingLoad(ent.name, 0, 0, done)
     if summary["rejected"]:
         log.warning("%s: %d deliveries rejected", ent.name, summary["rejected"])
-        store.append(quarantine_table(ent), rejected_lines(feed, verdicts))
+        quarantined = rejected_lines(feed, verdicts)
+        if store.has(quarantine_table(ent)):
+            # A rerun after a stop does not quarantine the same delivery twice.
+            seen = store.read(quarantine_table(ent)).select("delivery_id").distinct()
+            quarantined = quarantined.join(seen, "delivery_id", "left_anti")
+        store.append(quarantine_table(ent), quarantined)
     lines = accepted_lines(feed, deliveries, verdicts)
     staging = store.read(ent.staging, ent.staging_schema)
     store.replace(
