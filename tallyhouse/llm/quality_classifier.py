@@ -135,7 +135,7 @@ def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(a), float(b)
 
 
-def train(labelled: DataFrame, fit_rows: int = 12_000, smoothing: float = 1.0) -> QualityModel:
+def train(labelled: DataFrame, fit_rows: int = 8_000, smoothing: float = 1.0) -> QualityModel:
     """Fit a model to ``labelled`` (doc_id, text, quality).
 
     ``fit_rows`` bounds the rows that reach the descent on the Spark driver;
@@ -156,9 +156,11 @@ def train(labelled: DataFrame, fit_rows: int = 12_000, smoothing: float = 1.0) -
         rows.select("quality", F.explode("found").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("quality").alias("good"), F.count("*").alias("n"))
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
-    sample = rows.orderBy("place").limit(fit_rows).toPandas()
+    # As Arrow, a row takes 4 bytes for each of its indicators.
+    sample = rows.orderBy("place").limit(fit_rows).select("quality", "found").toArrow().combine_chunks()
     labels = sample["quality"].to_numpy()
     share = labels.mean() if len(labels) else 0.5
     if share in (0.0, 1.0) or not len(labels):
@@ -169,7 +171,7 @@ def train(labelled: DataFrame, fit_rows: int = 12_000, smoothing: float = 1.0) -
     bad[counts["feature"]] += counts["n"] - counts["good"]
     ratio = np.log(good / good.sum()) - np.log(bad / bad.sum())
     ratio[counts.loc[counts["n"] < 3, "feature"]] = 0.0
-    sets = [np.asarray(x, np.int64) for x in sample["found"]]
+    sets = [x.values.to_numpy() for x in sample["found"]]
     apart = np.arange(len(sets)) % 4 == 3
     if len(set(labels[~apart])) < 2 or len(set(labels[apart])) < 2:
         apart[:] = False
