@@ -30,7 +30,7 @@ from tallyhouse.llm.frames import table
 # words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 400_000  # pieces
+REMEMBERED = 200_000  # pieces
 REMEMBERED_LENGTH = 64  # characters in a remembered piece, at most
 _NONE = 1 << 62
 

@@ -40,7 +40,7 @@ MIN_WORDS = 5
 SAMPLES = 4  # sampled steps in a key
 STEPS = 8  # the steps they are drawn from: four or five words
 STRIDE = 16  # starts this many words apart are one candidate
-PIECE = 1 << 21  # bytes handled at once
+PIECE = 1 << 20  # bytes handled at once
 
 _INSIDE = np.zeros(256, bool)
 _INSIDE[128:] = True

@@ -31,7 +31,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -44,8 +44,9 @@ from tallyhouse.llm.frames import settle, table
 LENGTH = 100
 GRAM = 32
 SPREAD = LENGTH - GRAM + 1  # places an anchor can have in a window
-PIECE = 1 << 21  # bytes hashed at once; longer texts are cut with an overlap
-BUCKET = 32 << 20  # bytes of text whose runs meet in one task, on average
+PIECE = 1 << 20  # bytes hashed at once; longer texts are cut with an overlap
+BUCKET = 16 << 20  # bytes of text whose runs meet in one task, on average
+HELD = 1 << 20  # runs a task gathers before it settles and passes them on
 
 _MARKS = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x5851F42D4C957F2D
@@ -53,7 +54,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _RUN = {"gram": np.uint64, "whole": np.uint64, "doc": np.int64, "start": np.uint32, "n": np.uint8, "back": np.uint8}
 
 
-@cache
+@lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base, and of its inverse, modulo 2**64."""
     n = (1 << bits) + 1
@@ -252,10 +253,18 @@ def repeated_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = max(1, -(-size // BUCKET))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A task's first runs, by bucket, and the spans it can already tell."""
-        held = [runs(*piece) for piece in _pieces(batches)]
-        if not held:
-            return
+        held, size = [], 0
+        for piece in _pieces(batches):
+            held.append(runs(*piece))
+            size += len(held[-1]["n"])
+            if size >= HELD:
+                yield from settled(held)
+                held, size = [], 0
+        if held:
+            yield from settled(held)
+
+    def settled(held: list[dict]) -> Iterator[pd.DataFrame]:
+        """The first runs among some, by bucket, and the spans that are repeats already here."""
         run = {k: np.concatenate([h[k] for h in held]) for k in _RUN}
         order, first = _firsts(run)
         rest = order[~first]
