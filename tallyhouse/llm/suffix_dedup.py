@@ -246,8 +246,8 @@ def _by_bytes(doc: np.ndarray, start: np.ndarray, texts: list[bytes]):
     return docs, starts, starts + LENGTH
 
 
-def repeated_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``documents`` (doc_id, text) with an id, and the spans (doc_id, start, end) of bytes to remove from them."""
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, end) of bytes to remove from ``documents``; they may overlap."""
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET))
@@ -324,12 +324,11 @@ def repeated_spans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
         .applyInPandas(closely, "doc_id long, start long, end long")
     )
-    spans = (
+    return (
         first_pass.where("bucket < 0").select("doc_id", "start", "end")
         .union(met.where("back < 0").select("doc_id", "start", "end"))
         .union(partial)
     )
-    return texts, spans
 
 
 def _unpacked(blocks: pd.Series) -> dict[str, np.ndarray]:
@@ -354,11 +353,13 @@ def _kept(data: bytes, spans) -> tuple[bytes, int]:
     return b"".join(data[a:b] for a, b in zip([0, *ends], [*starts, len(data)])), len(starts)
 
 
-def _with_spans(documents: DataFrame) -> DataFrame:
-    """``documents`` with a column ``spans``: what to remove from each row."""
-    _, spans = repeated_spans(documents)
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return documents.join(by_doc.hint("shuffle_hash"), "doc_id", "left")
+def _with_spans(documents: DataFrame) -> tuple[DataFrame, str]:
+    """``documents`` with one more column, and its name: the spans to remove from each row."""
+    name = "spans"
+    while name in documents.columns:
+        name += "_"
+    by_doc = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return documents.join(by_doc.hint("shuffle_hash"), "doc_id", "left"), name
 
 
 def removal_report(documents: DataFrame) -> DataFrame:
@@ -373,7 +374,8 @@ def removal_report(documents: DataFrame) -> DataFrame:
             rows.append((len(data), len(data) - len(kept), n, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(documents.select("doc_id", "text")).select("doc_id", report("text", "spans").alias("r")).select("doc_id", "r.*")
+    found, spans = _with_spans(documents.select("doc_id", "text"))
+    return found.select("doc_id", report("text", spans).alias("r")).select("doc_id", "r.*")
 
 
 def trimmed(documents: DataFrame) -> DataFrame:
@@ -389,10 +391,10 @@ def trimmed(documents: DataFrame) -> DataFrame:
             for t, s in zip(texts, spans)
         ], dtype=object)
 
-    cut = _with_spans(documents.select("doc_id", *[c for c in documents.columns if c != "doc_id"]))
-    cut = cut.withColumn("text", keep("text", "spans"))
+    cut, name = _with_spans(documents)
+    cut = cut.withColumn("text", keep("text", name))
     if "n_chars" in documents.columns:
-        counted = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        counted = F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         cut = cut.withColumn("n_chars", counted.cast(documents.schema["n_chars"].dataType))
     return cut.select(documents.columns)
 
