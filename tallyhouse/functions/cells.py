@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import Cell
 
 # Accepted spellings of landed values, as full-string regular expressions.
-DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def utf16_units_over(c: Column, limit: int) -> Column:

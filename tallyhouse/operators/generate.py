@@ -67,10 +67,8 @@ def money(seed: int, column: str, lo: float, hi: float) -> Column:
 def _span(as_of: str) -> tuple[Column, Column]:
     """Start of the five years before ``as_of``, and the span in seconds."""
     end = F.lit(as_of).cast("timestamp_ntz")
-    start = F.make_timestamp_ntz(
-        F.year(end) - 5, F.month(end), F.dayofmonth(end), F.hour(end), F.minute(end), F.second(end)
-    )
-    return start, F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))
+    start = end - F.make_ym_interval(F.lit(5))  # 29 February goes back to the 28th
+    return start, F.timestamp_diff("SECOND", start, end)
 
 
 def products(spark: SparkSession, start_id: int, n: int = 100, seed: int = 0) -> DataFrame:

@@ -22,8 +22,8 @@ def purge_repeated_keys(df: DataFrame, key: str) -> DataFrame:
     Identical copies go too: the purge matches on the key, not the row.
     Rows with a NULL key are kept, each as it is.
     """
-    keep = key_counts(df, key).where((F.col("copies") == 1) | F.col(key).isNull()).select(key)
-    return df.join(keep, df[key].eqNullSafe(keep[key]), "left_semi")
+    repeated = repeated_keys(df, key).select(F.col(key).alias("_repeated"))
+    return df.join(repeated, F.col(key) == F.col("_repeated"), "left_anti")
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -61,10 +61,11 @@ def unseen_rows(src: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 
 def key_match_count(keys: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """For every incoming key, how many target rows hold it (0 if none)."""
+    """For every distinct incoming key, how many target rows hold it (0 if none)."""
     counts = key_counts(target, key, "matches")
     return (
         keys.select(key)
+        .distinct()
         .join(counts, key, "left")
         .select(key, F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches"))
     )

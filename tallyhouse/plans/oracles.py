@@ -19,6 +19,9 @@ STAGED_PRODUCTS = _sql("staged_products")
 STAGED_CUSTOMERS = _sql("staged_customers")
 STAGED_SALES = _sql("staged_sales")
 
+# Revenue rounded to four places: sums of doubles depend on their order.
+MONTHLY_SALES = _sql("monthly_sales")
+
 # The end-to-end chains restated from the staging statements: stage, drop
 # every repeated key, then merge or append.
 DELIVERIES_TO_FACTS = f"""
@@ -81,6 +84,7 @@ ORACLE_SQL = {
     "key_violations": _sql("key_violations"),
     "union_by_name": _sql("stacked_customers"),
     "next_id": _sql("next_ids"),
+    "key_match_count": _sql("key_matches"),
     "orphan_fact_report": _sql("orphan_facts"),
     "fact_staging_drift": _sql("fact_drift"),
     "merge_preview": _sql("merge_actions"),

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import parse_date, parse_decimal, parse_timestamp, utf16_units_over
+from tallyhouse.operators import generate
 from tallyhouse.sources.tables import TableStore
 
 from .rows import rows
@@ -52,3 +53,14 @@ def test_cell_parsers(spark):
         (None, dt.date(2024, 2, 29), dt.datetime(2024, 2, 29, 0, 0, 0), True),
         (None, None, None, False),
     ]
+
+
+def test_cells_with_a_trailing_line_break_fail(spark):
+    df = spark.createDataFrame([("1.5\n", "2024-01-02\n", "2024-01-02 03:04:05\n")], "n string, d string, t string")
+    assert df.select(parse_decimal(F.col("n")), parse_date(F.col("d")), parse_timestamp(F.col("t"))).first() == (None, None, None)
+
+
+def test_generators_accept_a_leap_day(spark):
+    signups = generate.customers(spark, 1, 50, as_of="2024-02-29 00:00:00").agg(F.min("signup_date"), F.max("signup_date")).first()
+    assert str(signups[0]) >= "2019-02-28" and str(signups[1]) <= "2024-02-29"
+    assert generate.sales(spark, 1, 50, (1, 5), (1, 5), as_of="2024-02-29 00:00:00").where("timestamp is null").count() == 0
