@@ -11,23 +11,20 @@ from tallyhouse.llm.frames import settle
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of ``links`` (a, b).
 
-    Alternates two steps until nothing changes: every node hands its smallest
-    neighbour to its larger neighbours, then to its smaller ones. Links turn
-    into stars around each component's smallest node in a number of rounds
-    that grows with the logarithm of the component. The minima are combined
-    before each shuffle; a node with very many links is split by adaptive
-    execution, as both joins have plain exchanges below them.
+    Alternates two steps until only stars are left: every node hands its
+    smallest neighbour to its larger neighbours, then to its smaller ones.
+    Links turn into stars around each component's smallest node in a number of
+    rounds that grows with the logarithm of the component. The minima are
+    combined before each shuffle; a node with very many links is split by
+    adaptive execution, as both joins have plain exchanges below them.
     """
     edges = settle(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    before = None
-    while (now := _signature(edges)) != before:
-        before = now
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         outward = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        outward = settle(outward, "links")
         low = outward.groupBy("a").agg(F.min("b").alias("low"))
         inward = outward.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = settle(inward.union(low).distinct(), "links")
@@ -35,6 +32,10 @@ def components(links: DataFrame) -> DataFrame:
     return stars.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def _signature(edges: DataFrame) -> tuple:
-    """Count and order-free checksum of the links."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller + larger > 1").isEmpty()
