@@ -26,8 +26,8 @@ def line_order():
     return F.struct("delivery_id", "line_no")
 
 
-def latest_cells(lines: DataFrame, ent: Entity) -> DataFrame:
-    """Per key, the last supplied value of every column.
+def latest_cells(lines: DataFrame, ent: Entity, *within: str) -> DataFrame:
+    """Per key (and the columns ``within``), the last supplied value of every column.
 
     Returns the key plus one column per cell holding ``struct(v)``: the
     converted value of the last line listing that column, or NULL when no
@@ -41,7 +41,7 @@ def latest_cells(lines: DataFrame, ent: Entity) -> DataFrame:
         ).alias(cell.name)
         for cell in ent.cells
     ]
-    return lines.groupBy(ent.key).agg(*aggs)
+    return lines.groupBy(ent.key, *within).agg(*aggs)
 
 
 def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFrame:
