@@ -102,9 +102,17 @@ def sales(
     customer_ids: tuple[int, int],
     seed: int = 0,
     as_of: str = "2026-01-05 00:00:00",
+    since: str | None = None,
 ) -> DataFrame:
-    """``n`` sales over the given id ranges; amount in [10, 500]; time in five years before ``as_of``."""
+    """``n`` sales over the given id ranges; amount in [10, 500].
+
+    Times are whole seconds from ``since`` (five years earlier, if not given)
+    until ``as_of``.
+    """
     start, seconds = _span(as_of)
+    if since is not None:
+        start = F.lit(since).cast("timestamp_ntz")
+        seconds = F.timestamp_diff("SECOND", start, F.lit(as_of).cast("timestamp_ntz"))
     offset = F.pmod(draw(seed, "timestamp"), seconds)
     return spark.range(start_id, start_id + n).select(
         F.col("id").alias("transaction_id"),

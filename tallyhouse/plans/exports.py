@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.entities import SALE, Entity
 from tallyhouse.plans.context import open_run
@@ -32,19 +31,12 @@ def land_deliveries_csv(landing: Landing, ent: Entity, folder: str) -> int:
     not checked, so repeated keys and re-sent deliveries all land. Returns
     the number of deliveries landed.
     """
-    feed = landing.feed(ent)
-    with_lines = feed.select("delivery_id").distinct()
-    # One row per delivered file (id and header): small, bounded by the files.
-    deliveries = (
-        landing.deliveries(ent)
-        .join(with_lines, "delivery_id", "left_semi")
-        .orderBy("delivery_id")
-        .select("delivery_id", "header")
-        .collect()
-    )
-    for d in deliveries:
-        append_delivery(feed, d["delivery_id"], list(d["header"]), folder)
-    return len(deliveries)
+    feed, deliveries = landing.feed(ent), landing.deliveries(ent)
+    # One id per delivered file.
+    ids = [row[0] for row in deliveries.select("delivery_id").orderBy("delivery_id").collect()]
+    for delivery_id in ids:
+        append_delivery(feed, deliveries, ent, delivery_id, folder)
+    return len(ids)
 
 
 def csv_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -57,19 +57,30 @@ class GeneratedLanding:
         return path
 
 
-def generate_batch(target: GeneratedLanding, seed: int, as_of: str = AS_OF) -> list[tuple[str, int, int, int]]:
-    """Land one batch; return (entity, first_id, last_id, rows) per entity."""
-    spark = target.landing.spark
-    starts = {ent.name: target.next_id(ent) for ent in (PRODUCT, CUSTOMER, SALE)}
+def batch_rows(
+    spark: SparkSession, starts: dict[str, int], seed: int, as_of: str = AS_OF, sold: tuple[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """The rows of one batch per entity, with ids from ``starts`` on.
+
+    ``sold`` gives the time range of the sales, if not the five years before ``as_of``.
+    """
     n = BATCH_SIZES
     p0, c0, s0 = starts["product"], starts["customer"], starts["sale"]
-    batches = {
+    since, until = sold or (None, as_of)
+    return {
         "product": gen.products(spark, p0, n["product"], seed),
         "customer": gen.customers(spark, c0, n["customer"], seed, as_of),
         "sale": gen.sales(
-            spark, s0, n["sale"], (p0, p0 + n["product"] - 1), (c0, c0 + n["customer"] - 1), seed, as_of
+            spark, s0, n["sale"], (p0, p0 + n["product"] - 1), (c0, c0 + n["customer"] - 1), seed, until, since
         ),
     }
+
+
+def generate_batch(target: GeneratedLanding, seed: int, as_of: str = AS_OF) -> list[tuple[str, int, int, int]]:
+    """Land one batch; return (entity, first_id, last_id, rows) per entity."""
+    starts = {ent.name: target.next_id(ent) for ent in (PRODUCT, CUSTOMER, SALE)}
+    n = BATCH_SIZES
+    batches = batch_rows(target.landing.spark, starts, seed, as_of)
     out = []
     for ent in (PRODUCT, CUSTOMER, SALE):
         target.append(ent, batches[ent.name])

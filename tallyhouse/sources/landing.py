@@ -9,7 +9,7 @@ integers and every other cell as the landed text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +21,32 @@ LOG = "delivery_log"
 
 @dataclass(frozen=True)
 class Landing:
-    """Landed tables stored as ``<folder>/<table>.parquet``."""
+    """Landed tables stored as ``<folder>/<table>.parquet``.
+
+    ``paths`` names other Parquet paths for some tables. ``arrived_before``
+    leaves out deliveries that arrived at or after a time.
+    """
 
     spark: SparkSession
     folder: str
+    paths: dict[str, list[str]] = field(default_factory=dict)
+    arrived_before: str | None = None
+
+    def given(self, name: str) -> str:
+        return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self.spark.read.parquet(*self.paths.get(name, [self.given(name)]))
 
     def log(self) -> DataFrame:
         return self.table(LOG)
 
     def deliveries(self, ent: Entity) -> DataFrame:
         """The entity's deliveries: delivery_id, header, arrived_at, file_name."""
-        return (
-            self.log()
-            .where(F.col("entity") == ent.name)
-            .select("delivery_id", "header", "arrived_at", "file_name")
-        )
+        found = self.log().where(F.col("entity") == ent.name)
+        if self.arrived_before is not None:
+            found = found.where(F.col("arrived_at") < F.lit(self.arrived_before).cast("timestamp_ntz"))
+        return found.select("delivery_id", "header", "arrived_at", "file_name")
 
     def feed(self, ent: Entity) -> DataFrame:
         return self.table(ent.feed).select(*ent.feed_schema.fieldNames())
