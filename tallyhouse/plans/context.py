@@ -22,12 +22,12 @@ DEFAULT_LOAD_DATE = "2026-01-05"
 
 
 def open_run(
-    spark: SparkSession, source_dir: str, label: str, seeded: bool = True
+    spark: SparkSession, source_dir: str, label: str, seeded: bool = True, warehouse: str | None = None
 ) -> tuple[Landing, TableStore]:
-    """Landing area and a fresh warehouse for one run.
+    """Landing area and warehouse for one run: a fresh one, or that in the folder ``warehouse``.
 
     With ``seeded`` the warehouse starts from the staging, dimension and fact
     tables in ``source_dir``; otherwise it starts empty.
     """
     seeds = parquet_tables(source_dir, WAREHOUSE_TABLES) if seeded else {}
-    return Landing(spark, source_dir), TableStore(spark, run_folder(spark, label), seeds)
+    return Landing(spark, source_dir), TableStore(spark, warehouse or run_folder(spark, label), seeds)

@@ -126,12 +126,14 @@ def deliveries_to_dim_customer(spark: SparkSession, source_dir: str) -> DataFram
     return load_dimension(store, CUSTOMER, DEFAULT_LOAD_DATE)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The scheduled run: all staging loads, then all warehouse chains.
 
-    Returns table_name, row_count of the six final tables.
+    With the folder ``warehouse``, a run goes on from the tables that the
+    last one left there and applies only new deliveries. Returns table_name,
+    row_count of the six final tables.
     """
-    landing, store = open_run(spark, source_dir, "full-refresh")
+    landing, store = open_run(spark, source_dir, "full-refresh", warehouse=warehouse)
     load_all_staging(landing, store)
     load_warehouse(store, DEFAULT_LOAD_DATE)
     return table_sizes(store)

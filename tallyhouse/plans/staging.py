@@ -5,9 +5,9 @@ order; the last line per key wins, only the columns a delivery's header
 lists change, and an invalid delivery is rejected whole (see
 :mod:`tallyhouse.operators.validate`). Re-sent deliveries apply again.
 
-A load is incremental: the staging table's commit records the last delivery
-it applied, and the next run applies only later deliveries, all at once. A
-stopped run commits nothing, so a rerun resumes from the recorded point and
+A load is incremental: the staging table's commit names a list of the
+deliveries applied so far, and the next run applies all others at once, also
+those whose id is lower than one already applied. A stopped run commits nothing, so a rerun resumes from the recorded point and
 the result equals one uninterrupted run. Applying the pending deliveries
 together gives the same table as applying them one by one, because "the last
 line listing a column" does not depend on how the lines are grouped.
@@ -44,6 +44,10 @@ def quarantine_table(ent: Entity) -> str:
     return f"quarantine_{ent.feed}"
 
 
+def applied_table(ent: Entity) -> str:
+    return f"applied_{ent.feed}"
+
+
 @dataclass(frozen=True)
 class StagingLoad:
     entity: str
@@ -52,12 +56,22 @@ class StagingLoad:
     last_delivery_id: int | None
 
 
-def pending_deliveries(landing: Landing, store: TableStore, ent: Entity, max_deliveries: int | None = None):
-    """Deliveries after the last one applied to staging, and that bound."""
-    done = (store.meta(ent.staging) or {}).get("last_delivery_id")
+def applied_deliveries(landing: Landing, store: TableStore, ent: Entity) -> DataFrame | None:
+    """Ids of the deliveries that the staging table holds, or None before the first load."""
+    meta = store.meta(ent.staging) or {}
+    if "applied" in meta:
+        return store.spark.read.parquet(meta["applied"])
+    if "last_delivery_id" in meta:  # left by a stream or a delivery-by-delivery schedule, which keep id order
+        ids = landing.deliveries(ent).select("delivery_id")
+        return ids.where(F.col("delivery_id") <= F.lit(meta["last_delivery_id"]))
+    return None
+
+
+def pending_deliveries(landing: Landing, applied: DataFrame | None, ent: Entity, max_deliveries: int | None = None) -> DataFrame:
+    """Deliveries not applied to staging yet, or the first ``max_deliveries`` of them."""
     deliveries = landing.deliveries(ent)
-    if done is not None:
-        deliveries = deliveries.where(F.col("delivery_id") > F.lit(done))
+    if applied is not None:
+        deliveries = deliveries.join(applied, "delivery_id", "left_anti")
     if max_deliveries is not None:
         cut = (
             deliveries.select("delivery_id")
@@ -67,7 +81,7 @@ def pending_deliveries(landing: Landing, store: TableStore, ent: Entity, max_del
             .first()[0]
         )
         deliveries = deliveries.where(F.col("delivery_id") <= F.lit(cut)) if cut is not None else deliveries.limit(0)
-    return deliveries, done
+    return deliveries
 
 
 def record_verdicts(store: TableStore, ent: Entity, verdicts: DataFrame) -> DataFrame:
@@ -85,13 +99,18 @@ def load_staging(
 
     Validates every pending delivery before writing, records the verdicts,
     quarantines the lines of rejected deliveries, then replaces the staging
-    table in one commit that also records the last delivery applied.
+    table in one commit that also records which deliveries are applied.
     ``max_deliveries`` bounds the deliveries one run applies.
     """
-    deliveries, done = pending_deliveries(landing, store, ent, max_deliveries)
+    applied = applied_deliveries(landing, store, ent)
+    done = (store.meta(ent.staging) or {}).get("last_delivery_id")
+    deliveries = pending_deliveries(landing, applied, ent, max_deliveries)
+    first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if last is None:
+        return StagingLoad(ent.name, 0, 0, done)
     feed = landing.feed(ent)
-    if done is not None:
-        feed = feed.where(F.col("delivery_id") > F.lit(done))
+    if applied is not None:
+        feed = feed.where(F.col("delivery_id").between(first, last))
     # Verdicts are one row per delivery: persist them once, then use them
     # for the report, the quarantine and the load.
     verdicts = delivery_verdicts(deliveries, feed, ent).select(*VERDICT_COLUMNS)
@@ -101,10 +120,7 @@ def load_staging(
     summary = verdicts.agg(
         F.count_if("accepted").alias("applied"),
         F.count_if(~F.col("accepted")).alias("rejected"),
-        F.max("delivery_id").alias("last"),
     ).first()
-    if summary["last"] is None:
-        return StagingLoad(ent.name, 0, 0, done)
     if summary["rejected"]:
         log.warning("%s: %d deliveries rejected", ent.name, summary["rejected"])
         quarantined = rejected_lines(feed, verdicts)
@@ -115,12 +131,14 @@ def load_staging(
         store.append(quarantine_table(ent), quarantined)
     lines = accepted_lines(feed, deliveries, verdicts)
     staging = store.read(ent.staging, ent.staging_schema)
+    last = max(last, done or last)
+    store.replace(applied_table(ent), ids if applied is None else ids.unionByName(applied.select("delivery_id")))
     store.replace(
         ent.staging,
         apply_lines(staging, lines, ent),
-        meta={"last_delivery_id": int(summary["last"])},
+        meta={"last_delivery_id": last, "applied": store.paths(applied_table(ent))[0]},
     )
-    return StagingLoad(ent.name, int(summary["applied"]), int(summary["rejected"]), int(summary["last"]))
+    return StagingLoad(ent.name, int(summary["applied"]), int(summary["rejected"]), last)
 
 
 def load_all_staging(landing: Landing, store: TableStore, entities=ENTITIES) -> list[StagingLoad]:

@@ -21,8 +21,10 @@ A table may be *seeded* from an existing Parquet path: until its first
 replace, the seed is its base and appends add segments after it. Seeds are
 only read, never written.
 
-Nothing is ever deleted: removing superseded generations is left to the
-operator's retention policy.
+A job that runs many loads may call ``drop_superseded`` between them. It
+removes the generations that the same store object wrote and has since
+replaced, and nothing else: older ones are left to the operator's retention
+policy.
 """
 
 from __future__ import annotations
@@ -85,6 +87,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._written: set[tuple[str, int]] = set()
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -168,6 +171,7 @@ class TableStore:
         """
         gens = self._generations(name)
         gen = max(gens + [0]) + 1
+        self._written.add((name, gen))
         self._write(name, gen, 0, df, meta)
         return self.read(name, df.schema)
 
@@ -182,6 +186,18 @@ class TableStore:
         self._write(name, v.generation, seg, df, meta)
         return self.read(name, df.schema)
 
+    def drop_superseded(self) -> int:
+        """Delete generations that this object wrote and has replaced; return how many.
+
+        No frame read from them may be in use any more.
+        """
+        old = {(name, gen) for name, gen in self._written if gen < self.version(name).generation}
+        for name, gen in old:
+            fs, path = _hadoop_fs(self.spark, f"{self._table(name)}/g={gen:08d}")
+            fs.delete(path, True)
+        self._written -= old
+        return len(old)
+
 
 def parquet_tables(folder: str, names: list[str]) -> dict[str, str]:
     """Seeds for tables stored as ``<folder>/<name>.parquet``."""
