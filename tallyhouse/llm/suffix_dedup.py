@@ -5,7 +5,10 @@ window that also starts earlier, in a document of smaller id or further
 ahead in the same one, is removed.
 
 1. Every window has an anchor: the place in it whose next GRAM bytes hash
-   lowest, the leftmost of equals. Equal windows have equal anchors, so
+   lowest, the leftmost of equals. Bytes known to be common come after all
+   others, so a window at the edge of a much-shared passage is anchored in what
+   its own document has there, and unlike surroundings of the passage do not
+   meet in one task. Equal windows have equal anchors, so
    neighbouring windows with one anchor, a *run*, travel as one record: hashes
    of the anchor and of the run's bytes. Runs that repeat within a task are
    settled there, so a hot passage leaves at most one record for each task.
@@ -18,6 +21,9 @@ ahead in the same one, is removed.
    extensions of neighbours and the hash of what stands left of the anchor
    then tell which windows are equal, and the bytes themselves confirm it.
 
+Common bytes are found in a sample of the documents. Which ones it finds
+decides how evenly the work spreads, never what is a repeat.
+
 Step 2 takes runs for equal if two 64-bit hashes agree; where bytes
 contradict a hash in step 3, that group is compared by its bytes alone.
 
@@ -47,6 +53,9 @@ SPREAD = LENGTH - GRAM + 1  # places an anchor can have in a window
 PIECE = 1 << 20  # bytes hashed at once; longer texts are cut with an overlap
 BUCKET = 16 << 20  # bytes of text whose runs meet in one task, on average
 HELD = 1 << 20  # runs a task gathers before it settles and passes them on
+SAMPLED = 512  # one document in so many is searched for common bytes
+SEEN = 8  # times that common bytes stand in the sample, at least
+MOST = 1 << 22  # common places known at most; above that, they must be seen more often
 
 _MARKS = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x5851F42D4C957F2D
@@ -80,16 +89,55 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def runs(docs: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> dict[str, np.ndarray]:
-    """The runs of some texts (or parts of them that begin at ``offsets``), by column."""
+def _grams(hashed: Hashed) -> np.ndarray:
+    """Hashes of the GRAM bytes from each place on."""
+    return _mixed((hashed.prefix[GRAM:] - hashed.prefix[:-GRAM]) * hashed.down[: len(hashed.data) - GRAM + 1])
+
+
+def _among(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Places of the grams that are in ``common``, which is sorted."""
+    low_bits = np.uint64(2 * MOST - 1)
+    marks = np.zeros(2 * MOST, bool)
+    marks[common & low_bits] = True
+    likely = np.flatnonzero(marks[grams & low_bits])
+    at = np.searchsorted(common, grams[likely])
+    return likely[common[np.minimum(at, len(common) - 1)] == grams[likely]]
+
+
+def common_grams(texts: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of GRAM bytes that stand in very many places of ``texts``, which have ``size`` bytes."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, _, pieces in _pieces(batches):
+            lengths = np.array([len(t) for t in pieces], np.int64)
+            data = np.frombuffer(b"".join(pieces), np.uint8)
+            if len(data) >= GRAM:
+                left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(data))
+                grams, n = np.unique(_grams(Hashed(data))[left[: len(data) - GRAM + 1] >= GRAM], return_counts=True)
+                yield pd.DataFrame({"gram": grams.view(np.int64), "n": n})
+
+    seen = max(SEEN, size // SAMPLED // MOST)
+    found = (
+        texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+        .mapInPandas(counted, "gram long, n long")
+        .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= seen)
+        .select("gram").toArrow()
+    )
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
+
+
+def runs(docs: np.ndarray, offsets: np.ndarray, texts: list[bytes], common: np.ndarray = np.empty(0, np.uint64)) -> dict[str, np.ndarray]:
+    """The runs of some texts (or parts of them that begin at ``offsets``), by column; ``common`` grams are anchors of last resort."""
     lengths = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     windows = len(data) - LENGTH + 1
     if windows < 1:
         return {k: np.empty(0, t) for k, t in _RUN.items()}
     hashed = Hashed(data)
-    grams = _mixed((hashed.prefix[GRAM:] - hashed.prefix[:-GRAM]) * hashed.down[: len(data) - GRAM + 1])
-    low, at, width = grams, np.arange(len(grams), dtype=np.int32), 1
+    grams = _grams(hashed)
+    low, at, width = grams >> np.uint64(1), np.arange(len(grams), dtype=np.int32), 1
+    if len(common):
+        low[_among(grams, common)] |= np.uint64(1 << 63)
     while width < SPREAD:  # minima over 2, 4, 8... places, up to SPREAD
         step = min(width, SPREAD - width)
         first = low[:-step] <= low[step:]
@@ -251,11 +299,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET))
+    common = documents.sparkSession.sparkContext.broadcast(common_grams(texts, size))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for piece in _pieces(batches):
-            held.append(runs(*piece))
+            held.append(runs(*piece, common.value))
             size += len(held[-1]["n"])
             if size >= HELD:
                 yield from settled(held)

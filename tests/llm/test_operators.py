@@ -151,6 +151,20 @@ def test_repeated_text(docs):
     assert suffix_dedup.trimmed(docs).columns == docs.columns
 
 
+def test_unlike_surroundings_of_a_shared_passage_do_not_meet(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
+    shared = prose(1, 60)
+    texts = {i: f"{prose(1000 + i, 30)}{shared}{prose(2000 + i, 30)}" for i in range(200)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    data = [t.encode() for t in texts.values()]
+    common = suffix_dedup.common_grams(df, sum(map(len, data)))
+    run = suffix_dedup.runs(np.arange(200), np.zeros(200, np.int64), data, common)
+    forms = {pair: None for pair in zip(run["gram"].tolist(), run["whole"].tolist())}
+    assert max(np.unique([gram for gram, _ in forms], return_counts=True)[1]) < 40
+    got = {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in suffix_dedup.removal_report(df).collect()}
+    assert got == repeats_by_brute_force({i: t.encode() for i, t in texts.items()})
+
+
 def test_contradicted_hashes_fall_back_to_bytes(monkeypatch):
     texts = [prose(i, 40).encode()[:140] for i in range(4)]
     texts.append(texts[0][10:135] + b"other")
