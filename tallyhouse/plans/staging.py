@@ -56,17 +56,27 @@ class StagingLoad:
     last_delivery_id: int | None
 
 
-def applied_deliveries(landing: Landing, store: TableStore, ent: Entity) -> DataFrame | None:
+def applied_deliveries(store: TableStore, ent: Entity) -> DataFrame | None:
     """Ids of the deliveries that the staging table holds, or None before the first load."""
     meta = store.meta(ent.staging) or {}
     if "applied" in meta:
         return store.spark.read.parquet(meta["applied"])
     if "last_delivery_id" in meta:  # left by a stream or a delivery-by-delivery schedule, which keep id order
-        ids = landing.deliveries(ent).select("delivery_id")
-        return ids.where(F.col("delivery_id") <= F.lit(meta["last_delivery_id"]))
+        ids = store.read(verdict_table(ent)).select("delivery_id").where(F.col("delivery_id") <= F.lit(meta["last_delivery_id"]))
+        unread = store.spark.createDataFrame([(i,) for i in meta.get("unread", [])], "delivery_id bigint")
+        return ids.join(unread, "delivery_id", "left_anti")
     return None
 
 
+def unread_deliveries(store: TableStore, ent: Entity) -> list[int]:
+    """Ids up to the last applied delivery that were seen in the log, but without any lines."""
+    meta = store.meta(ent.staging) or {}
+    if "applied" not in meta:
+        return meta.get("unread", [])
+    seen = store.read(verdict_table(ent)).select("delivery_id").where(F.col("delivery_id") <= F.lit(meta["last_delivery_id"]))
+    return [r[0] for r in seen.join(applied_deliveries(store, ent), "delivery_id", "left_anti").collect()]
+
+
 def pending_deliveries(landing: Landing, applied: DataFrame | None, ent: Entity, max_deliveries: int | None = None) -> DataFrame:
     """Deliveries not applied to staging yet, or the first ``max_deliveries`` of them."""
     deliveries = landing.deliveries(ent)
@@ -102,7 +112,7 @@ def load_staging(
     table in one commit that also records which deliveries are applied.
     ``max_deliveries`` bounds the deliveries one run applies.
     """
-    applied = applied_deliveries(landing, store, ent)
+    applied = applied_deliveries(store, ent)
     done = (store.meta(ent.staging) or {}).get("last_delivery_id")
     deliveries = pending_deliveries(landing, applied, ent, max_deliveries)
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
