@@ -6,9 +6,12 @@ lists change, and an invalid delivery is rejected whole (see
 :mod:`tallyhouse.operators.validate`). Re-sent deliveries apply again.
 
 A load is incremental: the staging table's commit names a list of the
-deliveries applied so far, and the next run applies all others at once, also
-those whose id is lower than one already applied. A stopped run commits nothing, so a rerun resumes from the recorded point and
-the result equals one uninterrupted run. Applying the pending deliveries
+deliveries whose lines were applied so far, and the next run applies all
+others at once. A delivery in the log without lines is looked at again in each
+run, as its lines may land later. When a delivery arrives after one with a
+higher id, the later ones' lines for its keys are applied again after its own,
+so newer values stay. A stopped run commits nothing, so a rerun resumes from
+the recorded point and the result equals one uninterrupted run. Applying the pending deliveries
 together gives the same table as applying them one by one, because "the last
 line listing a column" does not depend on how the lines are grouped.
 
@@ -77,9 +80,17 @@ def unread_deliveries(store: TableStore, ent: Entity) -> list[int]:
     return [r[0] for r in seen.join(applied_deliveries(store, ent), "delivery_id", "left_anti").collect()]
 
 
-def pending_deliveries(landing: Landing, applied: DataFrame | None, ent: Entity, max_deliveries: int | None = None) -> DataFrame:
-    """Deliveries not applied to staging yet, or the first ``max_deliveries`` of them."""
+def pending_deliveries(
+    landing: Landing, store: TableStore, applied: DataFrame | None, ent: Entity, max_deliveries: int | None = None
+) -> DataFrame:
+    """Deliveries not applied to staging yet, or the first ``max_deliveries`` of them.
+
+    Those seen by an earlier run that still have no lines are left out.
+    """
     deliveries = landing.deliveries(ent)
+    if store.has(verdict_table(ent)):
+        waiting = store.read(verdict_table(ent)).join(landing.feed(ent), "delivery_id", "left_anti")
+        deliveries = deliveries.join(waiting.select("delivery_id"), "delivery_id", "left_anti")
     if applied is not None:
         deliveries = deliveries.join(applied, "delivery_id", "left_anti")
     if max_deliveries is not None:
@@ -94,6 +105,22 @@ def pending_deliveries(landing: Landing, applied: DataFrame | None, ent: Entity,
     return deliveries
 
 
+def renew_verdicts(store: TableStore, ent: Entity, verdicts: DataFrame) -> DataFrame:
+    """Record verdicts in place of earlier ones on the same deliveries; return all recorded."""
+    name = verdict_table(ent)
+    if store.has(name):
+        others = store.read(name).join(verdicts.select("delivery_id"), "delivery_id", "left_anti")
+        verdicts = others.select(*VERDICT_COLUMNS).unionByName(verdicts)
+    return store.replace(name, verdicts)
+
+
+def lines_to_apply(feed: DataFrame, recorded: DataFrame, ids: DataFrame, applied: DataFrame, ent: Entity) -> DataFrame:
+    """Accepted lines of the deliveries ``ids``, and those of applied later ones for the same keys."""
+    lines = accepted_lines(feed, ids, recorded.join(ids, "delivery_id", "left_semi"))
+    later = accepted_lines(feed, applied, recorded.join(applied, "delivery_id", "left_semi"))
+    return lines.unionByName(later.join(lines.select(ent.key), ent.key, "left_semi").select(lines.columns))
+
+
 def record_verdicts(store: TableStore, ent: Entity, verdicts: DataFrame) -> DataFrame:
     """Append verdicts of deliveries not yet recorded; return all recorded."""
     name = verdict_table(ent)
@@ -114,19 +141,20 @@ def load_staging(
     """
     applied = applied_deliveries(store, ent)
     done = (store.meta(ent.staging) or {}).get("last_delivery_id")
-    deliveries = pending_deliveries(landing, applied, ent, max_deliveries)
+    deliveries = pending_deliveries(landing, store, applied, ent, max_deliveries)
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     if last is None:
         return StagingLoad(ent.name, 0, 0, done)
     feed = landing.feed(ent)
+    ids = deliveries.select("delivery_id").join(feed.select("delivery_id"), "delivery_id", "left_semi")
+    again = store.has(verdict_table(ent)) and not ids.join(store.read(verdict_table(ent)), "delivery_id", "left_semi").isEmpty()
     if applied is not None:
-        feed = feed.where(F.col("delivery_id").between(first, last))
+        feed = feed.where(F.col("delivery_id") >= F.lit(first))
     # Verdicts are one row per delivery: persist them once, then use them
     # for the report, the quarantine and the load.
     verdicts = delivery_verdicts(deliveries, feed, ent).select(*VERDICT_COLUMNS)
-    recorded = record_verdicts(store, ent, verdicts)
-    ids = deliveries.select("delivery_id")
-    verdicts = recorded.join(ids, "delivery_id", "left_semi")
+    recorded = (renew_verdicts if again else record_verdicts)(store, ent, verdicts)
+    verdicts = recorded.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
     summary = verdicts.agg(
         F.count_if("accepted").alias("applied"),
         F.count_if(~F.col("accepted")).alias("rejected"),
@@ -139,7 +167,10 @@ def load_staging(
             seen = store.read(quarantine_table(ent)).select("delivery_id").distinct()
             quarantined = quarantined.join(seen, "delivery_id", "left_anti")
         store.append(quarantine_table(ent), quarantined)
-    lines = accepted_lines(feed, deliveries, verdicts)
+    if applied is not None and first < done:
+        lines = lines_to_apply(feed, recorded, ids, applied, ent)
+    else:
+        lines = accepted_lines(feed, deliveries, verdicts)
     staging = store.read(ent.staging, ent.staging_schema)
     last = max(last, done or last)
     store.replace(applied_table(ent), ids if applied is None else ids.unionByName(applied.select("delivery_id")))
