@@ -13,6 +13,11 @@ of about their length. A window then has a similarity of 0.55 or more with a
 whole notice in it, and one of six bands agrees with a probability of over
 99 %.
 
+A license may have several wordings; the one found best counts. Where wordings
+of two licenses differ in a few words only, such as the version, a window must
+also hold some of what sets its license apart from the other. The sentence that
+all BSD licenses begin with counts as BSD-3-Clause.
+
 Everything runs as built-in functions on arrays within a row: nothing is
 shuffled.
 
@@ -24,6 +29,7 @@ each reported; rows without an id are reported with a NULL id.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +40,45 @@ SHINGLE = 5
 CONTAINED = 0.8
 EXACT = 4  # up to so many shingles, a share of CONTAINED means all
 
-# Notices as authors put them into texts.
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+
+# Notices as authors put them into texts, and how the licenses' own texts begin.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License",
-    "all-rights-reserved": "All rights reserved",
+    "AGPL-3.0": (_GNU.format("Affero General Public License", "3"), "GNU Affero General Public License Version 3, 19", "SPDX-License-Identifier: AGPL-3.0"),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
+        "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "BSD-2-Clause": (
+        "and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors",
+        "under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause",
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "may be used to endorse or promote products derived from this software without specific prior written permission",
+        "under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
+    ),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC0-1.0": ("CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2", _GNU.format("General Public License", "2"),
+        "GNU General Public License Version 2, June 1991", "SPDX-License-Identifier: GPL-2.0",
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3", _GNU.format("General Public License", "3"),
+        "GNU General Public License Version 3, 29 June", "SPDX-License-Identifier: GPL-3.0",
+    ),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "under the ISC License"),
+    "LGPL-2.1": (_GNU.format("Lesser General Public License", "2.1"), "GNU Lesser General Public License Version 2.1", "SPDX-License-Identifier: LGPL-2.1"),
+    "LGPL-3.0": (_GNU.format("Lesser General Public License", "3"), "GNU Lesser General Public License Version 3, 29", "SPDX-License-Identifier: LGPL-3.0"),
+    "MIT": (
+        "Released under the MIT License", "under the MIT License", "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    ),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License", "Mozilla Public License Version 2.0"),
+    "all-rights-reserved": ("All rights reserved",),
 }
 
 
@@ -98,27 +132,35 @@ def classes(sizes: set[int]) -> dict[int, int]:
     return found
 
 
-def scan(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
+def scan(documents: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES) -> DataFrame:
     """doc_id, license, share and window for every notice held in a document.
 
     ``share`` is the part of the notice's shingles found, ``window`` the word
     at which the window that holds them begins.
     """
     spark = documents.sparkSession
-    texts = spark.createDataFrame(list(notices.items()), "license string, text string")
+    wordings = [(name, text) for name, given in notices.items() for text in ([given] if isinstance(given, str) else given)]
+    texts = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wordings)], "wording int, text string")
     # The notices' shingles and bands come from the same expressions as the documents'.
     known = {}
-    for name, found in texts.select("license", words(F.col("text"))).collect():
-        if found:
-            length = min(SHINGLE, len(found))
-            row = spark.createDataFrame([(found,)], "words array<string>").select(shingles(F.col("words"), length)).first()
-            known[name] = length, row[0]
+    split = texts.select("wording", words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(SHINGLE))
+    for name, n, hashes in split.select("wording", length, shingles(F.col("words"), length)).collect():
+        known[name] = n, hashes
     group = {n: classes({len(h) for m, h in known.values() if m == n}) for n in {m for m, _ in known.values()}}
     keys = {}
-    for name, (length, hashes) in known.items():
-        size = group[length][len(hashes)]
-        row = spark.createDataFrame([(hashes,)], "h array<bigint>").select(*[f.alias(f"h{i}") for i, f in enumerate(functions(F.col("h")))])
-        keys[name] = length, size, list(row.select(*[F.get(b, F.lit(0)) for b in bands(list(map(F.col, row.columns)), size)]).first())
+    for n, size in {(n, group[n][len(hashes)]) for n, hashes in known.values()}:
+        own = [(name, hashes) for name, (m, hashes) in known.items() if m == n and group[n][len(hashes)] == size]
+        rows = spark.createDataFrame(own, "wording int, h array<bigint>")
+        rows = rows.select("wording", *[f.alias(f"h{i}") for i, f in enumerate(functions(F.col("h")))])
+        for name, *found in rows.select("wording", *[F.get(b, F.lit(0)) for b in bands(list(map(F.col, rows.columns[1:])), size)]).collect():
+            keys[name] = n, size, found
+
+    def apart(name: int) -> list[list[int]]:
+        """For each near copy among other licenses' wordings, the shingles that only ``name`` has."""
+        own = set(known[name][1])
+        others = [set(h) for other, (_, h) in known.items() if wordings[other][0] != wordings[name][0]]
+        return [sorted(own - h) for h in others if CONTAINED <= len(own & h) / len(own) < 1]
 
     df = documents.select("doc_id", words(F.coalesce("text", F.lit(""))).alias("words"))
     # A text without a single shingle of any notice holds none. Exploding an array
@@ -134,25 +176,32 @@ def scan(documents: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     banded = {(n, size): F.array(*bands(list(map(F.col, hashed[n])), size)) for n, size in kinds}
     df = df.select("*", *[column.alias(f"bands{n}_{size}") for (n, size), column in banded.items()])
 
-    def held(name: str) -> Column:
-        """The best window that ``name``'s bands retrieve, as (share, -place), or NULL."""
+    def held(name: int) -> Column:
+        """The best window that the bands of wording ``name`` retrieve, as (share, -place), or NULL."""
         length, size, own = keys[name]
         width, step = window(size)
         wanted = F.array(*map(F.lit, dict.fromkeys(known[name][1])))
         distinct = len(set(known[name][1]))
+        differing = [F.array(*map(F.lit, only)) for only in apart(name)]
 
         def retrieved(band: Column, key: int) -> Column:
             places = F.filter(F.transform(band, lambda b, at: F.when(b == key, at * step)), lambda at: at.isNotNull())
+            if differing:
+                places = F.filter(places, lambda at: reduce(and_, [F.arrays_overlap(F.slice(f"h{length}", at + 1, width), some) for some in differing]))
             shares = F.transform(places, lambda at: F.struct(
                 (F.size(F.array_intersect(F.slice(f"h{length}", at + 1, width), wanted)) / distinct).alias("share"), (-at).alias("place")
             ))
             return F.when(F.array_contains(band, F.lit(key)), F.array_max(shares))
 
         found = [retrieved(F.get(f"bands{length}_{size}", F.lit(i)), key) for i, key in enumerate(own)]
-        return F.struct(F.lit(name).alias("license"), (F.greatest(*found) if len(found) > 1 else found[0]).alias("best"))
+        return F.greatest(*found) if len(found) > 1 else found[0]
+
+    def best(license: str) -> Column:
+        found = [held(i) for i in sorted(keys) if wordings[i][0] == license]
+        return F.struct(F.lit(license).alias("license"), (F.greatest(*found) if len(found) > 1 else found[0]).alias("best"))
 
     return (
-        df.select("doc_id", F.explode(F.array(*map(held, sorted(keys)))).alias("n"))
+        df.select("doc_id", F.explode(F.array(*map(best, sorted({wordings[i][0] for i in keys})))).alias("n"))
         .where(F.col("n.best.share") >= CONTAINED)
         .select("doc_id", "n.license", F.col("n.best.share").alias("share"), (-F.col("n.best.place")).cast("long").alias("window"))
     )

@@ -133,6 +133,22 @@ def test_license_notices(spark, docs):
     assert {(r["doc_id"], r["license"]) for r in license_scan.scan(df).collect()} == {(1, "Apache-2.0"), (2, "GPL-3.0"), (12, "MIT")}
 
 
+def test_licenses_in_other_wordings(spark):
+    gnu = "is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    texts = {
+        "MIT": ["Licensed under the MIT license.", 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal'],
+        "GPL-3.0": ["This program " + gnu.format(":", "General Public License", ",", 3)],
+        "GPL-2.0": ["This program " + gnu.format(";", "General Public License", ";", 2), "This work is licensed under the GNU General Public License, version 2."],
+        "LGPL-2.1": ["This library " + gnu.format(";", "Lesser General Public License", ";", "2.1")],
+        "LGPL-3.0": ["This library " + gnu.format(":", "Lesser General Public License", ",", 3)],
+        "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
+        "BSD-2-Clause": ['documentation and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'],
+    }
+    rows = [(name, f"{prose(i, 40)} {text} {prose(i + 50, 40)}") for name, given in texts.items() for i, text in enumerate(given)]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["license"]) for r in license_scan.scan(df).collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def repeats_by_brute_force(texts):
     first, out = {}, {}
     for doc in sorted(texts):
