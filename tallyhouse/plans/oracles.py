@@ -94,6 +94,10 @@ ORACLE_SQL = {
     "rejected_deliveries": _sql("refused_deliveries"),
     "value_violations": _sql("refused_cells"),
     "replayed_deliveries": _sql("replayed_files"),
+    "append_facts_by_range": _sql("appended_facts"),
+    "merge_bucketed_products": _sql("merged_products"),
+    "merge_bucketed_customers": _sql("merged_customers"),
+    "infer_feed_types": _sql("feed_column_types"),
     "csv_write": "SELECT transaction_id, product_id, customer_id, amount, \"timestamp\" FROM fact_sale",
     "csv_append": "SELECT delivery_id, line_no, transaction_id, product_id, customer_id, amount, \"timestamp\" FROM sale_feed",
     "csv_scan": "SELECT delivery_id, line_no, product_id, product_name, category, price FROM product_feed",
