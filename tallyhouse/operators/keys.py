@@ -7,9 +7,11 @@ in one task. Rows are then matched back with semi or anti joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shared_folder
+
 
 def key_counts(df: DataFrame, key: str, name: str = "copies") -> DataFrame:
     """One row per key value (NULL included) with its number of rows."""
@@ -55,6 +57,22 @@ def next_id(key: str) -> Column:
     return F.coalesce(F.max(F.col(key)) + 1, F.lit(1)).cast("bigint")
 
 
+def numbered(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
+    """``df`` with numbers from ``start`` on, without gaps, in the given order.
+
+    Rows are sorted across all tasks. Each task counts its own, and starts
+    after the rows of the tasks before it, so no task ever holds all rows.
+    """
+    shared_folder(df.sparkSession)  # the order has to stay as it was counted
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("_place", 33)  # the upper bits name the task, the lower ones count its rows
+    counts = placed.groupBy(task.alias("_task")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    starts = counts.select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + start
+    return placed.withColumn("_task", task).join(F.broadcast(starts), "_task").withColumn(name, number).drop("_task", "_place", "_before")
+
+
 def unseen_rows(src: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``src`` whose key the target lacks (reads only the target's key)."""
     return src.join(target.select(key), key, "left_anti")

@@ -1,7 +1,8 @@
 """Customer history from the deliveries, and sales seen through it.
 
 The customer dimension holds only today's values. The history keeps one row
-for each version a customer went through, with the dates it was valid.
+for each version a customer went through, with the dates it was valid. Windows
+over a customer hold at most one row for each delivery.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tallyhouse.plans.loads import deliveries_to_facts
 
 
 def versions(dimension: DataFrame, feed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Every version of every customer, numbered from 1.
+    """Every version of every customer, numbered from 1, with the delivery that began it.
 
     The dimension's row comes first and keeps its ``valid_from``. Each accepted
     delivery that leaves the customer with other values, or brings a new one,
@@ -47,6 +48,7 @@ def versions(dimension: DataFrame, feed: DataFrame, deliveries: DataFrame) -> Da
             "state.*",
             "valid_from",
             F.lead("valid_from").over(in_order).alias("valid_to"),
+            "delivery_id",
         )
     )
 
@@ -55,31 +57,36 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """customer_id, version, name, region, signup_date, valid_from, valid_to, as written to the history table."""
     landing, store = open_run(spark, source_dir, "customer-history")
     dimension = store.read(CUSTOMER.target, CUSTOMER.target_schema)
-    return store.replace("customer_history", versions(dimension, landing.feed(CUSTOMER), landing.deliveries(CUSTOMER)))
+    found = versions(dimension, landing.feed(CUSTOMER), landing.deliveries(CUSTOMER))
+    return store.replace("customer_history", found.drop("delivery_id"))
 
 
-def regions_at_sale(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """Each fact with its customer's region on the day of the sale, and today's.
+def version_at_sale(facts: DataFrame, history: DataFrame, column: str) -> DataFrame:
+    """Facts with ``versions`` of their customer and the one valid on the day, ``then``, each with ``column``.
 
-    A customer's versions, at most one for each delivery, travel as one array,
-    so a sale meets one row and the join can split a customer with very many sales.
+    The first version also stands for the time before it. A customer's
+    versions travel as one array, so a sale meets one row and the join can
+    split a customer with very many sales.
     """
     by_customer = history.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list(F.struct("version", "valid_from", "region"))).alias("versions")
+        F.sort_array(F.collect_list(F.struct("version", "valid_from", column))).alias("versions")
     )
     day = F.to_date("timestamp")
     begun = F.filter("versions", lambda v: v["valid_from"] <= day)
-    return (
-        facts.join(by_customer, "customer_id", "left")
-        .withColumn("then", F.coalesce(F.array_max(begun), F.element_at("versions", 1)))
-        .select(
-            "transaction_id",
-            "customer_id",
-            "then.version",
-            "then.region",
-            F.element_at("versions", -1)["region"].alias("current_region"),
-            "amount",
-        )
+    return facts.join(by_customer, "customer_id", "left").withColumn(
+        "then", F.coalesce(F.array_max(begun), F.element_at("versions", 1))
+    )
+
+
+def regions_at_sale(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fact with its customer's region on the day of the sale, and today's."""
+    return version_at_sale(facts, history, "region").select(
+        "transaction_id",
+        "customer_id",
+        "then.version",
+        "then.region",
+        F.element_at("versions", -1)["region"].alias("current_region"),
+        "amount",
     )
 
 
