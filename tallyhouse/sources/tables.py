@@ -142,6 +142,16 @@ class TableStore:
                 out.append(f"{self._table(name)}/g={v.generation:08d}/s={seg:06d}")
         return out
 
+    def read_appended(self, name: str, after: int, schema: StructType) -> DataFrame:
+        """Rows of the segments appended after segment ``after`` of the current generation."""
+        new = [p for p, seg in zip(self.paths(name), self.last_segments(name)) if seg > after]
+        return self.spark.read.schema(schema).parquet(*new) if new else self.spark.createDataFrame([], schema)
+
+    def last_segments(self, name: str) -> tuple[int, ...]:
+        """The current generation's segments, oldest first."""
+        v = self.version(name)
+        return v.segments if v else ()
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The committed table; empty with ``schema`` if it was never written."""
         paths = self.paths(name)
