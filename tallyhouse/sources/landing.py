@@ -24,13 +24,16 @@ class Landing:
     """Landed tables stored as ``<folder>/<table>.parquet``.
 
     ``paths`` names other Parquet paths for some tables. ``arrived_before``
-    leaves out deliveries that arrived at or after a time.
+    leaves out deliveries that arrived at or after a time, ``last_id`` those
+    with a higher id, and ``without`` the ones it names.
     """
 
     spark: SparkSession
     folder: str
     paths: dict[str, list[str]] = field(default_factory=dict)
     arrived_before: str | None = None
+    last_id: int | None = None
+    without: tuple[int, ...] = ()
 
     def given(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -46,6 +49,10 @@ class Landing:
         found = self.log().where(F.col("entity") == ent.name)
         if self.arrived_before is not None:
             found = found.where(F.col("arrived_at") < F.lit(self.arrived_before).cast("timestamp_ntz"))
+        if self.last_id is not None:
+            found = found.where(F.col("delivery_id") <= self.last_id)
+        if self.without:
+            found = found.where(~F.col("delivery_id").isin(*self.without))
         return found.select("delivery_id", "header", "arrived_at", "file_name")
 
     def feed(self, ent: Entity) -> DataFrame:
