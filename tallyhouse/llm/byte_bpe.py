@@ -4,8 +4,9 @@ A text is split by a pattern; each piece is encoded on its own. A segment
 tree over a piece's byte positions keeps the leftmost pair of lowest rank at
 its root. A merge changes the pairs at two live neighbours only, so it costs
 a logarithmic number of steps, and even a piece of millions of bytes without
-a break is encoded in n log n. Encoded pieces are remembered, up to a bound,
-by each Python worker.
+a break is encoded in n log n. Each Python worker remembers the pieces it met
+lately, up to a bound: when half of the memory is full of newer ones, those
+not met since are forgotten.
 
 Defined results for odd input: a NULL text counts as an empty one, with no
 ids; repeated rows are each encoded; ids outside the vocabulary are an error.
@@ -30,7 +31,7 @@ from tallyhouse.llm.frames import table
 # words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-REMEMBERED = 200_000  # pieces
+REMEMBERED = 600_000  # pieces, at about 200 bytes
 REMEMBERED_LENGTH = 64  # characters in a remembered piece, at most
 _NONE = 1 << 62
 
@@ -39,12 +40,12 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: the lowest-ranked pair merges first, the leftmost among equals."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
+    n, get = len(piece), ranks.get
     size = 1 << (n - 1).bit_length()
     # A tree node holds rank * size + position, so the smallest is the leftmost of lowest rank.
     tree = [_NONE] * (2 * size)
     for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
+        rank = get(piece[i : i + 2])
         if rank is not None:
             tree[size + i] = rank * size + i
     for node in range(size - 1, 0, -1):
@@ -52,32 +53,28 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         tree[node] = a if a < b else b
     ends = list(range(1, n + 1))  # where the token that starts here ends
     starts = list(range(-1, n))  # where the token that ends here starts
-
-    def put(i: int, value: int) -> None:
-        node = size + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            low = value if value < other else other
-            if tree[node] == low:
-                break
-            tree[node] = value = low
-
-    def pair(i: int) -> int:
-        middle = ends[i]
-        rank = ranks.get(piece[i : ends[middle]]) if middle < n else None
-        return _NONE if rank is None else rank * size + i
-
     while tree[1] < _NONE:
         i = tree[1] % size
         middle = ends[i]
         ends[i] = end = ends[middle]
         starts[end] = i
-        put(middle, _NONE)
-        put(i, pair(i))
+        rank = get(piece[i : ends[end]]) if end < n else None
+        changed = [(middle, _NONE), (i, _NONE if rank is None else rank * size + i)]
         if i:
-            put(starts[i], pair(starts[i]))
+            before = starts[i]
+            rank = get(piece[before:end])
+            changed.append((before, _NONE if rank is None else rank * size + before))
+        for place, low in changed:
+            node = size + place
+            tree[node] = low
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                if other < low:
+                    low = other
+                if tree[node] == low:
+                    break
+                tree[node] = low
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : ends[i]]])
@@ -92,7 +89,8 @@ class ByteBpe:
         self.ranks = ranks
         self.split = regex.compile(split)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -100,15 +98,15 @@ class ByteBpe:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def _piece(self, piece: str) -> list[int]:
-        ids = merge(piece.encode("utf-8", "replace"), self.ranks)
+    def _piece(self, piece: str) -> tuple[int, ...]:
+        ids = self.older.get(piece) or tuple(merge(piece.encode("utf-8", "replace"), self.ranks))
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
             self.known[piece] = ids
         return ids
 
     def encode(self, text: str | None) -> list[int]:
+        if len(self.known) >= REMEMBERED // 2:
+            self.known, self.older = {}, self.known
         known, learn = self.known.get, self._piece
         return list(chain.from_iterable([known(p) or learn(p) for p in self.split.findall(text or "")]))
 
