@@ -1,6 +1,7 @@
 """Benchmark decontamination: find documents that hold a benchmark item, word for word or nearly so.
 
-Texts are compared as lower-case words. A random walk over the words (one
+Texts are compared as lower-case words; in scripts that are written without
+spaces, every character counts as a word. A random walk over the words (one
 step forward or none, by a random bit for each step and word) maps edit
 distance to Hamming distance: after an inserted, lost or changed word two
 walks soon run alike again. Item-sized windows of the documents are hashed by
@@ -10,15 +11,20 @@ rarely spoil all of them. What is found is then verified by exact edit
 distance: an item is held where at most ``1 - similarity`` of its words were
 edited.
 
+Items of fewer than ``SHORT`` words give walks too little room. They are cut
+into one part more than they may have edits, so one part at least is always
+untouched, and these parts are looked up exactly. Items of up to four words
+are thereby found word for word only.
+
 The steps of a window are taken one sample at a time, and windows that no
 item can match any more drop out, so nearly all cost a single look-up.
 
 Items are handled in groups of at most ``ITEMS``, one pass over the documents
 each, so the look-up tables that reach every task have a fixed bound.
 
-Defined results for odd input: NULL texts hold nothing; items of fewer than
-``MIN_WORDS`` words can't be told from chance and are ignored; repeated rows
-are each reported; rows without an id are reported with a NULL id.
+Defined results for odd input: NULL texts hold nothing; items without a word
+are found nowhere; repeated rows are each reported; rows without an id are
+reported with a NULL id.
 """
 
 from __future__ import annotations
@@ -36,7 +42,7 @@ from tallyhouse.llm.frames import table
 from tallyhouse.llm.suffix_dedup import Hashed
 
 ITEMS = 20_000
-MIN_WORDS = 5
+SHORT = 10  # words
 SAMPLES = 4  # sampled steps in a key
 STEPS = 8  # the steps they are drawn from: four or five words
 STRIDE = 16  # starts this many words apart are one candidate
@@ -46,6 +52,10 @@ _INSIDE = np.zeros(256, bool)
 _INSIDE[128:] = True
 _INSIDE[[c for c in range(128) if chr(c).isalnum()]] = True
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+# First and second UTF-8 bytes, as one number, of characters in scripts without spaces.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _last in [("\u0e00", "\u0eff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3040", "\u9fff"), ("\U00020000", "\U0003ffff")]:
+    _UNSPACED[int.from_bytes(_first.encode()[:2]) : int.from_bytes(_last.encode()[:2]) + 1] = True
 
 
 def repetitions_for(recall: float, edited: float) -> int:
@@ -62,9 +72,15 @@ def repetitions_for(recall: float, edited: float) -> int:
 def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each word of some bytes, and the place of its first byte."""
     inside = np.concatenate(([False], _INSIDE[data], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    return Hashed(data)(starts, ends - starts) * _MIX, starts
+    begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    if len(data) and data.max() >= 0xE0:
+        alone = np.flatnonzero(_UNSPACED[(data[:-1].astype(np.uint16) << 8) | data[1:]])
+        after = np.minimum(alone + np.where(data[alone] < 0xF0, 3, 4), len(data))
+        begins[alone] = ends[after] = True
+        begins[after] = inside[1:][after]
+        ends[alone] |= inside[:-1][alone]
+    starts = np.flatnonzero(begins)
+    return Hashed(data)(starts, np.flatnonzero(ends) - starts) * _MIX, starts
 
 
 def _bytes(text: str | None) -> bytes:
@@ -107,31 +123,63 @@ def _leading_bits(keys: np.ndarray) -> np.ndarray:
     return known
 
 
+def _sequences(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """A number for the ``n`` words from each place in ``at`` on."""
+    key = words[at]
+    for i in range(1, n):
+        key = (key ^ (words[at + i] >> np.uint64(7))) * _MIX
+    return key
+
+
+def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal numbers in ``wanted`` and in the sorted ``keys``."""
+    low = np.searchsorted(keys, wanted)
+    n = np.searchsorted(keys, wanted, "right") - low
+    return np.repeat(np.arange(len(wanted)), n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 class Items:
     """Look-up tables for a bounded group of benchmark items."""
 
     def __init__(self, ids: list, texts: list[str | None], similarity: float, repetitions: int):
         numbered = [(i, words_of(np.frombuffer(_bytes(t), np.uint8))[0]) for i, t in zip(ids, texts)]
-        numbered = [(i, w) for i, w in numbered if len(w) >= MIN_WORDS]
+        numbered = [(i, w) for i, w in numbered if len(w)]
         self.ids, self.words = [i for i, _ in numbered], [w for _, w in numbered]
         self.allowed = [int((1 - similarity) * len(w) + 1e-9) for w in self.words]
         self.longest = max((len(_bytes(t)) for t in texts), default=0)
         self.walks = Walks(repetitions)
+        self.parts = self._parts()
         self.tables = []
-        if not self.ids:
+        long = np.array([i for i, w in enumerate(self.words) if len(w) >= SHORT], np.int64)
+        if not len(long):
             return
         gap = np.zeros(STEPS, np.uint64)
-        joined = np.concatenate([x for w in self.words for x in (w, gap)])
-        sizes = np.array([len(w) for w in self.words])
+        joined = np.concatenate([x for i in long for x in (self.words[i], gap)])
+        sizes = np.array([len(self.words[i]) for i in long])
         base = np.cumsum(sizes + STEPS) - sizes - STEPS
         for r in range(repetitions):
             # Starts are spread evenly over an item, its last words aside.
             shift = ((sizes - SAMPLES) * (r / max(1, repetitions - 1))).astype(np.int64)
             keys = self.walks.keys(joined, base + shift, r)
             order = np.argsort(keys[-1], kind="stable")
-            self.tables.append(([_leading_bits(k) for k in keys], keys[-1][order], order, shift))
+            self.tables.append(([_leading_bits(k) for k in keys], keys[-1][order], long[order], shift[order]))
         self.starters = np.logical_or.reduce([t[0][0] for t in self.tables])
 
+    def _parts(self) -> list[tuple]:
+        """For each length of part: its leading bits, keys in order, and their items and places there."""
+        by_length: dict[int, list[tuple]] = {}
+        for i, words in enumerate(self.words):
+            if len(words) < SHORT:
+                cuts = np.linspace(0, len(words), self.allowed[i] + 2).astype(int).tolist()
+                for a, b in zip(cuts, cuts[1:]):
+                    if a < b:
+                        by_length.setdefault(b - a, []).append((_sequences(words, np.array([a]), b - a)[0], words[a], i, a))
+        found = []
+        for n, rows in by_length.items():
+            keys, firsts, items, places = map(np.array, zip(*sorted(rows)))
+            found.append((n, _leading_bits(firsts), keys, items, places))
+        return found
+
     def held_in(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, first word) for the numbers of texts and items held in them."""
         words, places = words_of(np.frombuffer(b"\n".join(texts), np.uint8))
@@ -139,18 +187,21 @@ class Items:
             return
         first = np.searchsorted(places, np.cumsum([0, *(len(t) + 1 for t in texts)]))  # word of each text
         padded = np.concatenate((words, np.zeros(STEPS, np.uint64)))
-        starts = np.flatnonzero(self.starters[words >> np.uint64(48)])
-        candidates = []
-        for walk, (known, keys, order, shift) in enumerate(self.tables):
+        candidates = [np.empty(0, np.int64)]
+        starts = np.flatnonzero(self.starters[words >> np.uint64(48)]) if self.tables else None
+        for walk, (known, keys, items, shift) in enumerate(self.tables):
             at, key = self.walks.keys(padded, starts, walk, known)
-            low = np.searchsorted(keys, key)
-            n = np.searchsorted(keys, key, "right") - low
-            item = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            start = np.maximum(np.repeat(at, n) - shift[item], 0)
-            candidates.append(np.unique((item << 40) | (start // STRIDE)))
+            here, there = _matches(keys, key)
+            start = np.maximum(at[here] - shift[there], 0)
+            candidates.append(np.unique((items[there] << 40) | (start // STRIDE)))
         found, keys_held = np.unique(np.concatenate(candidates), return_counts=True)
+        certain = [found[keys_held >= 2]]
+        for n, known, keys, items, places in self.parts:
+            at = np.flatnonzero(known[words[: len(words) - n + 1] >> np.uint64(48)])
+            here, there = _matches(keys, _sequences(words, at, n))
+            certain.append((items[there] << 40) | (np.maximum(at[here] - places[there], 0) // STRIDE))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for candidate in found[keys_held >= 2].tolist():
+        for candidate in np.unique(np.concatenate(certain)).tolist():
             item, start = candidate >> 40, (candidate & ((1 << 40) - 1)) * STRIDE
             wanted, room = self.words[item], self.allowed[item]
             begin, end = max(0, start - room), start + STRIDE + len(wanted) + room
