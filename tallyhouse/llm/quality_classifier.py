@@ -159,6 +159,9 @@ def train(labelled: DataFrame, fit_rows: int = 8_000, smoothing: float = 1.0) ->
         .toArrow()
         .to_pandas()
     )
+    # The rows with the smallest hashes; only those that can be among them travel.
+    if (n := rows.count()) > 2 * fit_rows:
+        rows = rows.where(F.col("place") < int(2**64 * (2 * fit_rows / n)) - 2**63)
     # As Arrow, a row takes 4 bytes for each of its indicators.
     sample = rows.orderBy("place").limit(fit_rows).select("quality", "found").toArrow().combine_chunks()
     labels = sample["quality"].to_numpy()
