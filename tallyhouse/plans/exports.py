@@ -15,11 +15,14 @@ def export_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path, mode="overwrite")
 
 
-def csv_write(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the fact table as CSV and read the export back with the fact table's types."""
+def csv_write(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Export the fact table as CSV and read the export back with the fact table's types.
+
+    An earlier export at ``path`` is replaced; without a path it goes to a new folder.
+    """
     landing, store = open_run(spark, source_dir, "csv-export")
     facts = landing.table(SALE.target).select(*SALE.columns)
-    path = f"{store.root}/fact_sale_csv"
+    path = path or f"{store.root}/fact_sale_csv"
     export_csv(facts, path)
     return read_csv(spark, path, SALE.staging_schema)
 

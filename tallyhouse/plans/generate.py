@@ -1,62 +1,18 @@
-"""Generate delivery batches that continue the landed id sequences.
+"""The rows of a generated batch: 100 products, 200 customers and 10,000 sales.
 
-A batch is 100 products, 200 customers and 10,000 sales with new,
-consecutive ids starting after the largest key landed so far: in the given
-feed and in every batch this job has already landed. Each entity's batch is
-appended as its own CSV delivery with a header row; earlier deliveries are
-never rewritten.
+:func:`tallyhouse.plans.files.land_batch` lands them as deliveries.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.entities import CUSTOMER, PRODUCT, SALE, Entity
 from tallyhouse.operators import generate as gen
-from tallyhouse.operators.keys import next_id as next_id_of
-from tallyhouse.plans.context import open_run
-from tallyhouse.session import run_folder
-from tallyhouse.sources.csv import read_csv, write_csv
-from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.tables import _children
 
 BATCH_SIZES = {"product": 100, "customer": 200, "sale": 10_000}
 AS_OF = "2026-01-05 00:00:00"
 
 
-@dataclass(frozen=True)
-class GeneratedLanding:
-    """Given feeds plus the CSV batches this job lands under ``folder``."""
-
-    landing: Landing
-    folder: str
-
-    def entity_folder(self, ent: Entity) -> str:
-        return f"{self.folder}/{ent.name}"
-
-    def batches(self, ent: Entity) -> list[int]:
-        return sorted(
-            int(c.split("=", 1)[1]) for c in _children(self.landing.spark, self.entity_folder(ent)) if c.startswith("batch=")
-        )
-
-    def next_id(self, ent: Entity) -> int:
-        """The largest landed key plus one, or 1 when none has landed."""
-        keys = self.landing.feed(ent).select(ent.key)
-        if self.batches(ent):
-            landed = read_csv(self.landing.spark, self.entity_folder(ent), ent.staging_schema)
-            keys = keys.unionByName(landed.select(ent.key))
-        return int(keys.agg(next_id_of(ent.key)).first()[0])
-
-    def append(self, ent: Entity, rows: DataFrame) -> str:
-        batch = max(self.batches(ent) + [0]) + 1
-        path = f"{self.entity_folder(ent)}/batch={batch}"
-        write_csv(rows.select(*ent.columns), path, mode="errorifexists")
-        return path
-
-
 def batch_rows(
     spark: SparkSession, starts: dict[str, int], seed: int, as_of: str = AS_OF, sold: tuple[str, str] | None = None
 ) -> dict[str, DataFrame]:
@@ -74,54 +30,3 @@ def batch_rows(
             spark, s0, n["sale"], (p0, p0 + n["product"] - 1), (c0, c0 + n["customer"] - 1), seed, until, since
         ),
     }
-
-
-def generate_batch(target: GeneratedLanding, seed: int, as_of: str = AS_OF) -> list[tuple[str, int, int, int]]:
-    """Land one batch; return (entity, first_id, last_id, rows) per entity."""
-    starts = {ent.name: target.next_id(ent) for ent in (PRODUCT, CUSTOMER, SALE)}
-    n = BATCH_SIZES
-    batches = batch_rows(target.landing.spark, starts, seed, as_of)
-    out = []
-    for ent in (PRODUCT, CUSTOMER, SALE):
-        target.append(ent, batches[ent.name])
-        out.append((ent.name, starts[ent.name], starts[ent.name] + n[ent.name] - 1, n[ent.name]))
-    return out
-
-
-def _summary(spark: SparkSession, target: GeneratedLanding, runs: list[list[tuple]], with_run: bool) -> DataFrame:
-    """Read the landed batches back and report their id ranges per run."""
-    parts = []
-    for ent in (PRODUCT, CUSTOMER, SALE):
-        landed = (
-            spark.read.options(header="true")
-            .schema(ent.staging_schema)
-            .csv(target.entity_folder(ent))
-            .withColumn("run", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("int"))
-        )
-        parts.append(
-            landed.groupBy("run").agg(
-                F.lit(ent.name).alias("entity"),
-                F.min(ent.key).alias("first_id"),
-                F.max(ent.key).alias("last_id"),
-                F.count(F.lit(1)).alias("rows"),
-            )
-        )
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    cols = ["entity", "run", "first_id", "last_id", "rows"] if with_run else ["entity", "first_id", "last_id", "rows"]
-    return out.select(*cols)
-
-
-def batch_generate(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Land one new batch after the given feeds; entity, first_id, last_id, rows."""
-    landing, _ = open_run(spark, source_dir, "batch-generate", seeded=False)
-    target = GeneratedLanding(landing, run_folder(spark, "generated-landing"))
-    runs = [generate_batch(target, seed)]
-    return _summary(spark, target, runs, with_run=False)
-
-
-def batch_generate_series(spark: SparkSession, source_dir: str, seed: int = 42, runs: int = 3) -> DataFrame:
-    """Land ``runs`` batches in a row, each after the previous; entity, run, ids, rows."""
-    landing, _ = open_run(spark, source_dir, "batch-series", seeded=False)
-    target = GeneratedLanding(landing, run_folder(spark, "generated-landing"))
-    done = [generate_batch(target, seed + r) for r in range(runs)]
-    return _summary(spark, target, done, with_run=True)

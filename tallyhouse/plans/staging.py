@@ -130,14 +130,16 @@ def record_verdicts(store: TableStore, ent: Entity, verdicts: DataFrame) -> Data
 
 
 def load_staging(
-    landing: Landing, store: TableStore, ent: Entity, max_deliveries: int | None = None
+    landing: Landing, store: TableStore, ent: Entity, max_deliveries: int | None = None, by_id: bool = True
 ) -> StagingLoad:
     """Apply pending deliveries of ``ent`` to its staging table.
 
     Validates every pending delivery before writing, records the verdicts,
     quarantines the lines of rejected deliveries, then replaces the staging
     table in one commit that also records which deliveries are applied.
-    ``max_deliveries`` bounds the deliveries one run applies.
+    ``max_deliveries`` bounds the deliveries one run applies. Without
+    ``by_id``, deliveries that come late are applied over those of earlier
+    runs, whatever their ids, and no delivery is applied again.
     """
     applied = applied_deliveries(store, ent)
     done = (store.meta(ent.staging) or {}).get("last_delivery_id")
@@ -167,7 +169,7 @@ def load_staging(
             seen = store.read(quarantine_table(ent)).select("delivery_id").distinct()
             quarantined = quarantined.join(seen, "delivery_id", "left_anti")
         store.append(quarantine_table(ent), quarantined)
-    if applied is not None and first < done:
+    if by_id and applied is not None and first < done:
         lines = lines_to_apply(feed, recorded, ids, applied, ent)
     else:
         lines = accepted_lines(feed, deliveries, verdicts)
@@ -182,12 +184,12 @@ def load_staging(
     return StagingLoad(ent.name, int(summary["applied"]), int(summary["rejected"]), last)
 
 
-def load_all_staging(landing: Landing, store: TableStore, entities=ENTITIES) -> list[StagingLoad]:
+def load_all_staging(landing: Landing, store: TableStore, entities=ENTITIES, by_id: bool = True) -> list[StagingLoad]:
     """Load every entity independently; raise after all ran if any failed."""
     results, failures = [], []
     for ent in entities:
         try:
-            results.append(load_staging(landing, store, ent))
+            results.append(load_staging(landing, store, ent, by_id=by_id))
         except Exception as exc:
             log.error("staging load of %s failed: %s", ent.name, exc)
             failures.append((ent.name, exc))

@@ -3,7 +3,8 @@
 from tallyhouse.entities import ENTITIES, PRODUCT
 from tallyhouse.plans import loads
 from tallyhouse.plans.context import open_run
-from tallyhouse.plans.files import generated_batch_to_warehouse, load_files
+from tallyhouse.plans.exports import csv_write
+from tallyhouse.plans.files import batch_generate_series, generated_batch_to_warehouse, load_files
 from tallyhouse.sources.csv import append_delivery, read_deliveries, write_deliveries
 from tallyhouse.sources.landing import Landing
 
@@ -74,3 +75,19 @@ def test_generated_batch_reaches_the_facts(spark, data_dir):
     assert sorted(found["transaction_id"]) == list(range(last + 1, last + 10_001))
     assert not found.isna().any().any()
     assert found["timestamp"].min().year >= 2019 and str(found["timestamp"].max()) <= "2022-12-31 00:00:00"
+
+
+def test_batches_land_as_deliveries_after_all_others(spark, data_dir):
+    landing = Landing(spark, f"{data_dir}/sf0.001")
+    found = {(r.entity, r.run): (r.first_id, r.last_id, r.rows) for r in batch_generate_series(spark, landing.folder, runs=2).collect()}
+    want = {}
+    for ent, n in zip(ENTITIES, (100, 200, 10_000)):
+        last = landing.feed(ent).agg({ent.key: "max"}).first()[0]
+        want |= {(ent.name, r): (last + (r - 1) * n + 1, last + r * n, n) for r in (1, 2)}
+    assert found == want
+
+
+def test_an_export_replaces_the_earlier_one(spark, scratch):
+    for n in (30, 20):
+        write_tables(spark, f"{scratch}/{n}", tables={"fact_sale": [(i, None, 1, 0.1, None) for i in range(n)]})
+        assert csv_write(spark, f"{scratch}/{n}", f"{scratch}/out").count() == n

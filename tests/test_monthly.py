@@ -17,15 +17,15 @@ def arriving(month, *args):
 
 
 def test_each_month_applies_its_own_deliveries(spark, scratch):
-    # Delivery 2 arrives a month after delivery 5, whose values stay as those of the higher id.
+    # Delivery 2 arrives a month after delivery 5, and brings newer values.
     log = [arriving(1, 5, "product", PRODUCT_HEADER), arriving(2, 2, "product", PRODUCT_HEADER), arriving(4, 6, "product", ["colour"])]
     lines = [(5, 1, 1, "cup", "a", "1"), (5, 2, 2, "pan", "a", "2"), (2, 1, 1, "mug", "a", "1"), (2, 2, 3, "pot", None, "3"), (6, 1, 4, None, None, None)]
     write_tables(spark, f"{scratch}/in", log, {"product": lines}, {"dim_product": [(2, "pan", "a", 2.0), (9, "old", None, None)]})
     months = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 4, 1)]
     rest = [(m, t, 0, 0, 0) for m in months for t in ("dim_customer", "fact_sale")]
-    changed = [(months[0], "dim_product", 1, 0, 3), (months[1], "dim_product", 1, 0, 4), (months[2], "dim_product", 0, 0, 4)]
+    changed = [(months[0], "dim_product", 1, 0, 3), (months[1], "dim_product", 1, 1, 4), (months[2], "dim_product", 0, 0, 4)]
     assert rows(monthly_refresh(spark, f"{scratch}/in", f"{scratch}/wh").collect()) == rows(changed + rest)
-    products = [(1, "cup", "a", 1.0), (2, "pan", "a", 2.0), (3, "pot", None, 3.0), (9, "old", None, None)]
+    products = [(1, "mug", "a", 1.0), (2, "pan", "a", 2.0), (3, "pot", None, 3.0), (9, "old", None, None)]
     assert rows(TableStore(spark, f"{scratch}/wh").read("dim_product").collect()) == rows(products)
     again = monthly_refresh(spark, f"{scratch}/in", f"{scratch}/wh")
     assert again.where("inserted + updated > 0").count() == 0
