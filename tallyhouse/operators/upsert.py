@@ -20,7 +20,6 @@ from tallyhouse.functions.cells import convert
 from tallyhouse.operators.validate import listed
 
 
-
 def line_order():
     """Arrival order of a line: its delivery, then its position in the file."""
     return F.struct("delivery_id", "line_no")
@@ -34,14 +33,16 @@ def latest_cells(lines: DataFrame, ent: Entity, *within: str) -> DataFrame:
     line lists it (a struct, so that a supplied NULL differs from "not
     supplied").
     """
-    aggs = [
-        F.max_by(
-            F.struct(convert(cell, F.col(cell.name)).alias("v")),
-            F.when(listed(cell.name), line_order()),
-        ).alias(cell.name)
+    last = [
+        F.max_by(F.struct(F.col(cell.name).alias("v")), F.when(listed(cell.name), line_order())).alias(cell.name)
+        for cell in ent.cells
+    ]
+    # Text is converted after the grouping, so only once for each value that stays.
+    typed = [
+        F.when(F.col(cell.name).isNotNull(), F.struct(convert(cell, F.col(f"{cell.name}.v")).alias("v"))).alias(cell.name)
         for cell in ent.cells
     ]
-    return lines.groupBy(ent.key, *within).agg(*aggs)
+    return lines.groupBy(ent.key, *within).agg(*last).select(ent.key, *within, *typed)
 
 
 def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFrame:
@@ -49,12 +50,14 @@ def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFr
 
     Staged rows are streamed through a left join (all copies of a repeated
     key are updated alike; Spark's adaptive skew handling can split a hot
-    key on this side), and keys never staged are found with an anti join
-    against the distinct staged keys.
+    key on this side). Keys never staged are those that find none among the
+    distinct staged keys. Both joins read the updates in the same form, so
+    that Spark groups the lines once and uses that shuffle twice; an anti
+    join would be moved below the grouping and scan the lines again.
     """
     k = ent.key
     s = staging.alias("s")
-    u = updates.alias("u")
+    u = updates.where(F.col(k).isNotNull()).alias("u")
     kept = s.join(u, F.col(f"s.{k}") == F.col(f"u.{k}"), "left").select(
         F.col(f"s.{k}").alias(k),
         *[
@@ -64,7 +67,8 @@ def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFr
             for c in ent.cell_names
         ],
     )
-    new = u.join(staging.select(k).distinct(), k, "left_anti").select(
+    known = staging.select(F.col(k).alias("staged_key")).distinct()
+    new = u.join(known, F.col(f"u.{k}") == F.col("staged_key"), "left").where(F.col("staged_key").isNull()).select(
         F.col(k), *[F.col(f"{c}.v").alias(c) for c in ent.cell_names]
     )
     return kept.unionByName(new)

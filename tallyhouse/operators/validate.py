@@ -5,10 +5,10 @@ not have, or when any of its lines has a NULL key or a listed cell that
 breaks its rule. Cells of columns the header does not list are not checked:
 they were not supplied.
 
-All checks are column expressions over the feed. The per-delivery verdict is
-a grouped count (partially aggregated before the shuffle), joined back to the
-lines; the delivery table is one row per file, so the planner broadcasts it
-when its measured size allows.
+All checks are column expressions over the feed. Lines are first counted by
+delivery and failing columns, which Spark aggregates partially before the
+shuffle, so a delivery with most of the lines costs no more than others. Only
+these few counts meet the headers, which say what failures matter.
 """
 
 from __future__ import annotations
@@ -76,22 +76,36 @@ def line_is_bad(ent: Entity) -> Column:
     return bad
 
 
+def failing_columns(ent: Entity) -> Column:
+    """A number with one bit for each cell that fails (in column order), and the next one for a NULL key."""
+    bits = F.when(F.col(ent.key).isNull(), F.lit(1 << len(ent.cells))).otherwise(F.lit(0))
+    for i, cell in enumerate(ent.cells):
+        if cell.check is not None:
+            bits = bits + F.when(failure(cell, F.col(cell.name)).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return bits
+
+
 def delivery_verdicts(deliveries: DataFrame, feed: DataFrame, ent: Entity) -> DataFrame:
     """One row per delivery of the entity, with why it would be rejected.
 
-    Columns: delivery_id, header, arrived_at, unknown_columns, bad_lines,
+    Columns: those of ``deliveries``, lines, unknown_columns, bad_lines,
     accepted. Deliveries without lines are accepted unless their header is.
     """
-    bad = (
-        with_header(feed, deliveries)
-        .where(line_is_bad(ent))
+    counts = feed.groupBy("delivery_id", failing_columns(ent).alias("failing")).agg(F.count(F.lit(1)).alias("n"))
+    bad = F.col("failing") >= 1 << len(ent.cells)
+    for i, cell in enumerate(ent.cells):
+        if cell.check is not None:
+            bad = bad | (listed(cell.name) & (F.col("failing").bitwiseAND(F.lit(1 << i)) != 0))
+    found = (
+        counts.join(deliveries.select("delivery_id", "header"), "delivery_id")
         .groupBy("delivery_id")
-        .agg(F.count(F.lit(1)).alias("bad_lines"))
+        .agg(F.sum("n").alias("lines"), F.sum(F.when(bad, F.col("n"))).alias("bad_lines"))
     )
     return (
-        deliveries.join(bad, "delivery_id", "left")
+        deliveries.join(found, "delivery_id", "left")
+        .withColumn("lines", F.coalesce("lines", F.lit(0)).cast("bigint"))
         .withColumn("unknown_columns", unknown_columns(ent))
-        .withColumn("bad_lines", F.coalesce(F.col("bad_lines"), F.lit(0)).cast("bigint"))
+        .withColumn("bad_lines", F.coalesce("bad_lines", F.lit(0)).cast("bigint"))
         .withColumn(
             "accepted", (F.size("unknown_columns") == 0) & (F.col("bad_lines") == 0)
         )

@@ -24,19 +24,21 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, Entity
+from tallyhouse.entities import ENTITIES, Entity, entity
 from tallyhouse.operators.upsert import apply_lines
 from tallyhouse.operators.validate import accepted_lines, delivery_verdicts, rejected_lines
+from tallyhouse.plans.chains import run_chains
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
-VERDICT_COLUMNS = ["delivery_id", "header", "arrived_at", "unknown_columns", "bad_lines", "accepted"]
+VERDICT_COLUMNS = ["delivery_id", "header", "arrived_at", "lines", "unknown_columns", "bad_lines", "accepted"]
 
 
 def verdict_table(ent: Entity) -> str:
@@ -148,8 +150,8 @@ def load_staging(
     if last is None:
         return StagingLoad(ent.name, 0, 0, done)
     feed = landing.feed(ent)
-    ids = deliveries.select("delivery_id").join(feed.select("delivery_id"), "delivery_id", "left_semi")
-    again = store.has(verdict_table(ent)) and not ids.join(store.read(verdict_table(ent)), "delivery_id", "left_semi").isEmpty()
+    # A pending delivery that already has a verdict has got lines since, or a run stopped before applying it.
+    again = store.has(verdict_table(ent)) and not deliveries.join(store.read(verdict_table(ent)), "delivery_id", "left_semi").isEmpty()
     if applied is not None:
         feed = feed.where(F.col("delivery_id") >= F.lit(first))
     # Verdicts are one row per delivery: persist them once, then use them
@@ -157,6 +159,7 @@ def load_staging(
     verdicts = delivery_verdicts(deliveries, feed, ent).select(*VERDICT_COLUMNS)
     recorded = (renew_verdicts if again else record_verdicts)(store, ent, verdicts)
     verdicts = recorded.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+    ids = verdicts.where("lines > 0").select("delivery_id")
     summary = verdicts.agg(
         F.count_if("accepted").alias("applied"),
         F.count_if(~F.col("accepted")).alias("rejected"),
@@ -185,18 +188,8 @@ def load_staging(
 
 
 def load_all_staging(landing: Landing, store: TableStore, entities=ENTITIES, by_id: bool = True) -> list[StagingLoad]:
-    """Load every entity independently; raise after all ran if any failed."""
-    results, failures = [], []
-    for ent in entities:
-        try:
-            results.append(load_staging(landing, store, ent, by_id=by_id))
-        except Exception as exc:
-            log.error("staging load of %s failed: %s", ent.name, exc)
-            failures.append((ent.name, exc))
-    if failures:
-        names = ", ".join(n for n, _ in failures)
-        raise RuntimeError(f"staging load failed for {names}") from failures[0][1]
-    return results
+    """Load every entity independently, side by side; raise after all ran if any failed."""
+    return run_chains(landing.spark, "staging load", lambda ent: load_staging(landing, store, ent, by_id=by_id), entities)
 
 
 def staging_report(store: TableStore, results: list[StagingLoad]) -> DataFrame:
@@ -204,23 +197,20 @@ def staging_report(store: TableStore, results: list[StagingLoad]) -> DataFrame:
 
     ``applied`` and ``rejected`` count every delivery recorded so far.
     """
-    from tallyhouse.entities import entity as lookup
-
+    none = F.lit(0).cast("bigint")
     parts = []
-    for r in results:
-        ent = lookup(r.entity)
-        counts = store.read(verdict_table(ent)).agg(
-            F.count_if("accepted").alias("applied"), F.count_if(~F.col("accepted")).alias("rejected")
-        ).first()
-        parts.append(
-            store.read(ent.staging, ent.staging_schema).agg(
-                F.lit(ent.name).alias("entity"),
-                F.count(F.lit(1)).alias("staging_rows"),
-                F.lit(counts["applied"]).cast("bigint").alias("applied"),
-                F.lit(counts["rejected"]).cast("bigint").alias("rejected"),
+    for ent in map(entity, [r.entity for r in results]):
+        name = F.lit(ent.name).alias("entity")
+        staged = store.read(ent.staging, ent.staging_schema)
+        parts.append(staged.agg(name, F.count(F.lit(1)).alias("staging_rows"), none.alias("applied"), none.alias("rejected")))
+        if store.has(verdict_table(ent)):
+            parts.append(
+                store.read(verdict_table(ent)).agg(
+                    name,
+                    none.alias("staging_rows"),
+                    F.count_if("accepted").alias("applied"),
+                    F.count_if(~F.col("accepted")).alias("rejected"),
+                )
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("entity", F.col("staging_rows").cast("bigint"), "applied", "rejected")
+    counts = reduce(DataFrame.unionByName, parts).groupBy("entity")
+    return counts.agg(*[F.sum(c).alias(c) for c in ("staging_rows", "applied", "rejected")])

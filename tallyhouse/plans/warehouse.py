@@ -16,18 +16,15 @@ the job's own output changes nothing.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import CUSTOMER, ENTITIES, SALE, Entity
 from tallyhouse.operators.keys import purge_repeated_keys
 from tallyhouse.operators.merge import merge_dimension, new_facts
+from tallyhouse.plans.chains import run_chains
 from tallyhouse.sources.tables import TableStore
 
-log = logging.getLogger(__name__)
-
 
 def purge_staging(store: TableStore, ent: Entity) -> DataFrame:
     """Delete repeated staging keys, write the staging back, return it."""
@@ -51,20 +48,15 @@ def load_facts(store: TableStore, ent: Entity = SALE) -> DataFrame:
 
 
 def load_warehouse(store: TableStore, load_date: str, entities=ENTITIES) -> None:
-    """Run the chains independently; raise after all ran if any failed."""
-    failures = []
-    for ent in entities:
-        try:
-            if ent is SALE:
-                load_facts(store, ent)
-            else:
-                load_dimension(store, ent, load_date if ent is CUSTOMER else None)
-        except Exception as exc:
-            log.error("warehouse load of %s failed: %s", ent.name, exc)
-            failures.append((ent.name, exc))
-    if failures:
-        names = ", ".join(n for n, _ in failures)
-        raise RuntimeError(f"warehouse load failed for {names}") from failures[0][1]
+    """Run the chains independently, side by side; raise after all ran if any failed."""
+
+    def chain(ent: Entity) -> None:
+        if ent is SALE:
+            load_facts(store, ent)
+        else:
+            load_dimension(store, ent, load_date if ent is CUSTOMER else None)
+
+    run_chains(store.spark, "warehouse load", chain, entities)
 
 
 def table_sizes(store: TableStore, entities=ENTITIES) -> DataFrame:
