@@ -13,7 +13,8 @@ backslash breaks up whatever looks like a mark, and backslashes are doubled,
 so that every conversation reads back exactly. Training loss falls on the
 assistants' texts alone, given as spans of the formatted string.
 
-Defined results for odd input: a NULL text or role counts as an empty one; a
+Defined results for odd input: messages without a tree id belong to no tree and
+are left out; a NULL text or role counts as an empty one; a
 message whose parent is missing is a root; messages that only lead round in a
 circle belong to no branch; equal scores rank by the leaf's id; rows that
 share their turn are put in order of role and text, and none is lost.
@@ -42,6 +43,11 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL) if "\\" in text else text
 
 
+def read_role(role: str) -> str:
+    """A role as it was before escaping; in roles, an escaped ``)`` stands for ``]``."""
+    return re.sub(r"\\(.)", lambda m: "]" if m[1] == ")" else m[1], role, flags=re.DOTALL)
+
+
 def write_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """The formatted conversation of (role, text) turns, and the spans that bear loss."""
     parts, loss, size = [], [], 0
@@ -67,7 +73,7 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
             role, begin, close = "user", at + 7, " [/INST]"
         elif formatted.startswith("[TURN ", at):
             named = formatted.index("] ", at)
-            role, begin, close = unescape(formatted[at + 6 : named].replace("\\)", "]")), named + 2, " [/TURN]"
+            role, begin, close = read_role(formatted[at + 6 : named]), named + 2, " [/TURN]"
         else:
             role, begin, close = "assistant", at, "</s>"
         end = formatted.index(close, begin)

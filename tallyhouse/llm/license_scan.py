@@ -16,7 +16,7 @@ whole notice in it, and one of six bands agrees with a probability of over
 A license may have several wordings; the one found best counts. Where wordings
 of two licenses differ in a few words only, such as the version, a window must
 also hold some of what sets its license apart from the other. The sentence that
-all BSD licenses begin with counts as BSD-3-Clause.
+all BSD licenses begin with counts as BSD where nothing tells which one it is.
 
 Everything runs as built-in functions on arrays within a row: nothing is
 shuffled.
@@ -49,19 +49,23 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0", "under the Apache License 2.0", "under the Apache 2.0 License",
         "Apache License Version 2.0, January 2004", "SPDX-License-Identifier: Apache-2.0",
     ),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted", "under the BSD License"),
     "BSD-2-Clause": (
         "and/or other materials provided with the distribution. This software is provided by the copyright holders and contributors",
         "under the BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause",
     ),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "may be used to endorse or promote products derived from this software without specific prior written permission",
         "under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
     ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0", "Boost Software License - Version 1.0", "SPDX-License-Identifier: BSL-1.0"),
+    "CC-BY-3.0": ("Licensed under CC BY 3.0", "Creative Commons Attribution 3.0 Unported"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
+    "EPL-1.0": ("under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0"),
+    "EPL-2.0": ("under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0", "SPDX-License-Identifier: EPL-2.0"),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2", _GNU.format("General Public License", "2"),
         "GNU General Public License Version 2, June 1991", "SPDX-License-Identifier: GPL-2.0",
@@ -76,11 +80,16 @@ NOTICES = {
     "MIT": (
         "Released under the MIT License", "under the MIT License", "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License", "Mozilla Public License Version 2.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense"),
     "all-rights-reserved": ("All rights reserved",),
 }
 
+# Names for a family of licenses, and the members that are reported in their place where found.
+FAMILIES = {"BSD": ("BSD-2-Clause", "BSD-3-Clause")}
+
 
 def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -198,10 +207,18 @@ def scan(documents: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTIC
 
     def best(license: str) -> Column:
         found = [held(i) for i in sorted(keys) if wordings[i][0] == license]
-        return F.struct(F.lit(license).alias("license"), (F.greatest(*found) if len(found) > 1 else found[0]).alias("best"))
+        return F.greatest(*found) if len(found) > 1 else found[0]
+
+    licenses = sorted({wordings[i][0] for i in keys})
+
+    def reported(license: str) -> Column:
+        found = best(license)
+        for member in set(FAMILIES.get(license, ())) & set(licenses):
+            found = F.when(F.coalesce(best(member)["share"], F.lit(0.0)) < CONTAINED, found)
+        return F.struct(F.lit(license).alias("license"), found.alias("best"))
 
     return (
-        df.select("doc_id", F.explode(F.array(*map(best, sorted({wordings[i][0] for i in keys})))).alias("n"))
+        df.select("doc_id", F.explode(F.array(*map(reported, licenses))).alias("n"))
         .where(F.col("n.best.share") >= CONTAINED)
         .select("doc_id", "n.license", F.col("n.best.share").alias("share"), (-F.col("n.best.place")).cast("long").alias("window"))
     )

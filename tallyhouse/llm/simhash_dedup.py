@@ -167,7 +167,7 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_representatives(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each near-duplicate component: the one with the smallest id.
 
-    Rows without an id are kept.
+    Rows without an id are kept, and so are all rows that repeat the smallest id.
     """
     surplus = near_duplicates(documents).where("component_id != doc_id").select("doc_id")
     return documents.join(surplus, "doc_id", "left_anti").select(documents.columns)

@@ -1,13 +1,15 @@
 """URL filters: pattern rules looked up by their rarest literal token.
 
 A rule is a pattern of literal text with ``*`` for anything and ``^`` for the
-edge of a token, matched against host and path. Of its whole literal tokens, the one fewest URLs hold becomes
+edge of a token, matched against host and path whatever their case. Of its whole literal tokens, the one fewest URLs hold becomes
 its key. The tokens of a URL fetch the rules filed under them, and only those
 run their regular expressions; rules without a whole token always run.
 
 Site rules (host and path) fit a host and all its subdomains if the path
 starts with the rule's; the longest wins. Where none fits, any matching
-pattern rule blocks, else the URL is allowed.
+pattern rule decides, else the URL is allowed. Of several that match, the longest
+pattern decides, then the first in the alphabet. ``read_patterns`` loads lists
+of blocking patterns from text files.
 
 Defined results for odd input: a NULL URL, or one without ``://``, has an
 empty host and path and is allowed; repeated rows are each judged.
@@ -43,6 +45,16 @@ PATTERN_RULES = [
 ]
 
 
+def read_patterns(spark: SparkSession, path: str) -> list[Rule]:
+    """Blocking rules from text files with one pattern a line; empty lines and those that start with ``!`` are comments.
+
+    The rules go to every task as one index, so a list must fit in a task's memory.
+    """
+    line = F.trim("value")
+    found = spark.read.text(path).select(line.alias("pattern")).where((line != "") & ~line.startswith("!")).distinct()
+    return [pattern_rule(r["pattern"]) for r in found.collect()]
+
+
 @dataclass(frozen=True)
 class Rule:
     name: str
@@ -63,7 +75,7 @@ def pattern_rule(pattern: str, verdict: str = "block") -> Rule:
     """A rule for URLs whose host and path match ``pattern`` from end to end."""
     edge = r"(?:(?<![^\W_])(?=[^\W_])|(?<=[^\W_])(?![^\W_]))"
     signs = {"*": ".*", "^": edge}
-    body = "".join(signs.get(part) or re.escape(part) for part in re.split(r"([*^])", pattern))
+    body = "".join(signs.get(part) or re.escape(part) for part in re.split(r"([*^])", pattern.lower()))
     tokens = re.findall(r"(?<![*\w])[^\W_]+(?![*\w])", pattern.lower())
     return Rule(pattern, verdict, body + r"\Z", tuple(tokens), False)
 
@@ -85,11 +97,12 @@ class RuleIndex:
     def judge(self, host: str, path: str) -> tuple[str | None, str]:
         """The site rule that decides, if any, and the verdict."""
         place = host + path
+        lowered = place.lower()
         entries = list(self.always)
-        for token in set(TOKEN.findall(place.lower())):
+        for token in set(TOKEN.findall(lowered)):
             entries += self.by_token.get(token, ())
         for general, _, name, verdict, pattern in sorted(entries, key=lambda e: e[:3]):
-            if pattern.match(place):
+            if pattern.match(lowered if general else place):
                 return (None if general else name), verdict
         return None, "allow"
 
