@@ -7,8 +7,9 @@ staged. Deliveries count as applied one at a time, with repeated keys purged
 after each.
 
 What a delivery changes depends on the transaction's own lines only. So any
-number of deliveries is posted in one pass: a transaction's lines become one
-row for each delivery, and a window over these follows its values. Entries are
+number of deliveries is posted in one pass over the versions of each staged
+row (see :mod:`tallyhouse.operators.stepwise`), which are written once and give
+both the entries and the new staging. Entries are
 committed together with the last delivery they come from. A run that stopped
 before staging was written finds that out, and catches up without posting anything twice.
 """
@@ -19,9 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import SALE
-from tallyhouse.operators.keys import key_counts
-from tallyhouse.operators.stepwise import staged_after, step_through
-from tallyhouse.operators.upsert import latest_cells
+from tallyhouse.operators.stepwise import staged_after, staged_versions
 from tallyhouse.operators.validate import accepted_lines, delivery_verdicts
 from tallyhouse.plans.context import open_run
 from tallyhouse.sources.landing import Landing
@@ -39,41 +38,26 @@ def opening_entries(facts: DataFrame) -> DataFrame:
     return facts.select(KEY, F.lit(1).alias("entry"), F.lit("sale").alias("kind"), no_delivery, *CELLS)
 
 
-def staged_states(staging: DataFrame, lines: DataFrame, first: int) -> DataFrame:
-    """What staging holds for a transaction after each delivery that could change it: key, delivery_id, state.
-
-    ``first`` is the first delivery of the run. Its purge removes repeated
-    keys, which come back with the next delivery that has them.
-    """
-    once = key_counts(staging, KEY).where(F.col(KEY).isNotNull())
-    held = [F.struct(F.col(c).alias("v")).alias(c) for c in CELLS]
-    start = staging.join(once.where("copies = 1"), KEY, "left_semi").select(KEY, F.lit(first).alias("delivery_id"), F.lit(0).alias("step"), *held)
-    purged = once.where("copies > 1").select(KEY, F.lit(first).alias("delivery_id"))
-    changes = latest_cells(lines, SALE, "delivery_id").join(purged, [KEY, "delivery_id"], "left_anti").withColumn("step", F.lit(1))
-    in_order = Window.partitionBy(KEY).orderBy("delivery_id", "step")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = F.struct(*[F.last(c, True).over(so_far)["v"].alias(c) for c in CELLS]).alias("state")
-    after = F.lead("delivery_id").over(in_order)
-    found = start.unionByName(changes).select(KEY, "delivery_id", state, after.alias("after"))
-    return found.where("after is null or after > delivery_id").drop("after")
-
-
-def new_entries(ledger: DataFrame, states: DataFrame) -> DataFrame:
-    """Entries that bring ``ledger`` to the last of ``states``, by way of each of them."""
-    latest = ledger.groupBy(KEY).agg(F.max("entry").alias("entries"), F.max_by(F.struct(*CELLS), "entry").alias("state"))
-    before = latest.select(KEY, F.lit(None).cast("bigint").alias("delivery_id"), "state", "entries")
-    in_order = Window.partitionBy(KEY).orderBy(F.col("delivery_id").asc_nulls_first())
-    last = F.lag("state").over(in_order)
+def new_entries(ledger: DataFrame, versions: DataFrame) -> DataFrame:
+    """Entries that bring ``ledger`` to the last of the staged ``versions``, by way of each of them."""
+    state = F.struct(*CELLS).alias("state")
+    entered = ledger.select(KEY, F.lit(None).cast("bigint").alias("delivery_id"), "entry", state)
+    by_key = Window.partitionBy(KEY)
+    # A transaction's entries come first, and the last of them is a sale.
+    in_order = by_key.orderBy(F.col("entry").asc_nulls_last(), "delivery_id")
     moves = (
-        states.withColumn("entries", F.lit(None).cast("int"))
-        .unionByName(before)
-        .select(KEY, "delivery_id", "state", F.max("entries").over(Window.partitionBy(KEY)).alias("entries"), last.alias("last"))
-        .where("delivery_id is not null and not (state <=> last)")
+        entered.unionByName(versions.select(KEY, "delivery_id", F.lit(None).cast("int").alias("entry"), state))
+        .select(
+            KEY, "delivery_id", "entry", "state",
+            F.max("entry").over(in_order).alias("entries"),
+            F.lag("state").over(in_order).alias("last"),
+        )
+        .where("entry is null and not (state <=> last)")
     )
     posted = moves.select(
         KEY, "delivery_id", "entries", F.inline(F.array_compact(F.array(_posting("reversal", F.col("last")), _posting("sale", F.col("state")))))
     )
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy("delivery_id", "kind"))  # reversals come before sales
+    place = F.row_number().over(by_key.orderBy("delivery_id", "kind"))  # reversals come before sales
     return posted.withColumn("entry", (F.coalesce("entries", F.lit(0)) + place).cast("int")).select(*COLUMNS)
 
 
@@ -83,13 +67,8 @@ def _posting(kind: str, state: Column) -> Column:
     return F.when(state.isNotNull(), F.struct(F.lit(kind).alias("kind"), *values))
 
 
-def _pass_staging_on(landing: Landing, store: TableStore, last: int) -> None:
-    """Bring staging to where it is after delivery ``last``."""
-    deliveries, lines = _pending(landing, (store.meta(SALE.staging) or {}).get(DONE), last)
-    first = deliveries.agg(F.min("delivery_id")).first()[0]
-    if first is not None:
-        steps = step_through(store.read(SALE.staging, SALE.staging_schema), lines, first, SALE)
-        store.replace(SALE.staging, staged_after(steps, SALE), meta={DONE: last})
+def _versions(store: TableStore, lines: DataFrame, first: int) -> DataFrame:
+    return store.replace("_ledger_versions", staged_versions(store.read(SALE.staging, SALE.staging_schema), lines, first, SALE))
 
 
 def _pending(landing: Landing, done: int | None, last: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -111,14 +90,18 @@ def post_deliveries(landing: Landing, store: TableStore) -> DataFrame:
     if not store.has(LEDGER):
         store.replace(LEDGER, opening_entries(store.read(SALE.target, SALE.target_schema)))
     done = (store.meta(LEDGER) or {}).get(DONE)
-    if done is not None:
-        _pass_staging_on(landing, store, done)
+    staged = (store.meta(SALE.staging) or {}).get(DONE)
+    if done is not None and staged != done:  # a run stopped after its entries were written
+        deliveries, lines = _pending(landing, staged, done)
+        first = deliveries.agg(F.min("delivery_id")).first()[0]
+        if first is not None:
+            store.replace(SALE.staging, staged_after(_versions(store, lines, first), SALE), meta={DONE: done})
     deliveries, lines = _pending(landing, done)
     first, last = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     if last is not None:
-        states = staged_states(store.read(SALE.staging, SALE.staging_schema), lines, first)
-        store.append(LEDGER, new_entries(store.read(LEDGER), states), meta={DONE: last})
-        _pass_staging_on(landing, store, last)
+        versions = _versions(store, lines, first)
+        store.append(LEDGER, new_entries(store.read(LEDGER), versions), meta={DONE: last})
+        store.replace(SALE.staging, staged_after(versions, SALE), meta={DONE: last})
     return store.read(LEDGER)
 
 
