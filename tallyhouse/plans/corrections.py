@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.entities import CUSTOMER, SALE
 from tallyhouse.operators.keys import purge_repeated_keys, rows_equal
 from tallyhouse.operators.merge import new_facts
-from tallyhouse.plans.staging import load_staging
+from tallyhouse.operators.upsert import latest_cells
+from tallyhouse.operators.validate import accepted_lines, delivery_verdicts
+from tallyhouse.plans.staging import applied_deliveries, load_staging, pending_deliveries
 from tallyhouse.plans.stepwise import FACTS, run_schedule
 from tallyhouse.session import run_folder
 from tallyhouse.sources.landing import Landing
@@ -19,20 +21,37 @@ from tallyhouse.sources.tables import TableStore
 WITHDRAWN = "withdrawn_deliveries"
 
 
+def first_arrived(landing: Landing, store: TableStore) -> DataFrame:
+    """Transactions that staging lacks, as the first arrival to bring each one would stage them."""
+    pending = pending_deliveries(landing, store, applied_deliveries(store, SALE), SALE)
+    feed = landing.feed(SALE)
+    lines = accepted_lines(feed, pending, delivery_verdicts(pending, feed, SALE)).join(pending.select("delivery_id", "arrived_at"), "delivery_id")
+    staged = store.read(SALE.staging, SALE.staging_schema).select(SALE.key)
+    arrived = latest_cells(lines, SALE, "arrived_at").join(staged, SALE.key, "left_anti")
+    first = arrived.groupBy(SALE.key).agg(F.min_by(F.struct(*SALE.cell_names), "arrived_at").alias("row"))
+    return first.select(SALE.key, *[F.col(f"row.{c}.v").alias(c) for c in SALE.cell_names])
+
+
 def load_as_they_arrive(landing: Landing, store: TableStore) -> DataFrame:
-    """Run the sales load after each arrival, whatever the order of ids; return the facts.
+    """Run the sales load as if after each arrival, whatever the order of ids; return the facts.
 
     A delivery that arrives after one with a higher id takes its place by id:
     it fills in what is missing and does not undo later corrections. Staging
     keeps its repeated keys for later runs; only keys that it has once become
-    facts, and these stay as they were first written.
+    facts, and these stay as they were first written. So after the first
+    arrival only transactions new to staging can become facts, with the values
+    of the arrival that brings them. All later arrivals share one pass.
     """
-    # One time for each delivered file.
-    times = [str(r[0]) for r in landing.deliveries(SALE).select("arrived_at").distinct().orderBy("arrived_at").collect()]
-    for before in [*times[1:], landing.arrived_before]:
-        load_staging(replace(landing, arrived_before=before), store, SALE)
-        staged = purge_repeated_keys(store.read(SALE.staging, SALE.staging_schema), SALE.key).where(F.col(SALE.key).isNotNull())
+
+    def append(staged: DataFrame) -> None:
         store.append(SALE.target, new_facts(staged, store.read(SALE.target, SALE.target_schema), SALE))
+
+    if applied_deliveries(store, SALE) is None:
+        times = landing.deliveries(SALE).select("arrived_at").distinct().orderBy("arrived_at").limit(2).collect()
+        load_staging(replace(landing, arrived_before=str(times[1][0])) if times[1:] else landing, store, SALE)
+    append(purge_repeated_keys(store.read(SALE.staging, SALE.staging_schema), SALE.key).where(F.col(SALE.key).isNotNull()))
+    append(first_arrived(landing, store))
+    load_staging(landing, store, SALE)
     return store.read(SALE.target, SALE.target_schema)
 
 

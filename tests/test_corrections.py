@@ -80,3 +80,14 @@ def test_erased_customers_are_gone_and_their_sales_count(spark, scratch):
     again = {r[0]: tuple(r)[1:] for r in corrections.erase_customers(store, gone).collect()}
     assert again == {n: (0, 0, v[2]) for n, v in first.items()}
     assert len(os.listdir(f"{store.root.removeprefix('file:')}/{CUSTOMER.target}")) == 1  # no older version is left
+
+
+def test_many_arrivals_share_a_pass(spark, scratch):
+    # Delivery 1 arrives last. Each transaction keeps the values of its first arrival.
+    log = [delivery(i, "sale", SALE_HEADER, i if i > 1 else 9) for i in range(1, 6)]
+    lines = [(i, n, key, i, i, str(i), DAY) for i in range(1, 6) for n, key in enumerate((10, 10 + i), 1)]
+    write_tables(spark, f"{scratch}/in", log, {"sale": lines})
+    landing, store = open_run(spark, f"{scratch}/in", "arrivals")
+    facts = corrections.load_as_they_arrive(landing, store)
+    assert sorted((r.transaction_id, r.amount) for r in facts.collect()) == [(10, 2.0), (11, 1.0), (12, 2.0), (13, 3.0), (14, 4.0), (15, 5.0)]
+    assert len(store.generations(SALE.staging)) == 2
