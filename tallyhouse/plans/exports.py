@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import SALE, Entity
 from tallyhouse.plans.context import open_run
-from tallyhouse.sources.csv import append_delivery, read_csv, read_deliveries, write_csv
+from tallyhouse.sources.csv import read_csv, read_deliveries, write_csv, write_deliveries
 from tallyhouse.sources.landing import Landing
 
 
@@ -28,18 +28,15 @@ def csv_write(spark: SparkSession, source_dir: str, path: str | None = None) ->
 
 
 def land_deliveries_csv(landing: Landing, ent: Entity, folder: str) -> int:
-    """Append the entity's deliveries, oldest first, as one CSV file each.
+    """Append the entity's deliveries as one CSV file each, all in one pass.
 
     Each file keeps its delivery's header order and line order; keys are
     not checked, so repeated keys and re-sent deliveries all land. Returns
     the number of deliveries landed.
     """
-    feed, deliveries = landing.feed(ent), landing.deliveries(ent)
-    # One id per delivered file.
-    ids = [row[0] for row in deliveries.select("delivery_id").orderBy("delivery_id").collect()]
-    for delivery_id in ids:
-        append_delivery(feed, deliveries, ent, delivery_id, folder)
-    return len(ids)
+    deliveries = landing.deliveries(ent)
+    write_deliveries(landing.feed(ent), deliveries, ent, folder)
+    return deliveries.count()
 
 
 def csv_append(spark: SparkSession, source_dir: str) -> DataFrame:

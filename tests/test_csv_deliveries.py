@@ -1,5 +1,7 @@
 """Landed CSV files keep every cell, and load into the warehouse."""
 
+import pytest
+
 from tallyhouse.entities import ENTITIES, PRODUCT
 from tallyhouse.plans import loads
 from tallyhouse.plans.context import open_run
@@ -91,3 +93,13 @@ def test_an_export_replaces_the_earlier_one(spark, scratch):
     for n in (30, 20):
         write_tables(spark, f"{scratch}/{n}", tables={"fact_sale": [(i, None, 1, 0.1, None) for i in range(n)]})
         assert csv_write(spark, f"{scratch}/{n}", f"{scratch}/out").count() == n
+
+
+def test_deliveries_join_those_that_landed_before(spark, scratch):
+    landing = landed(spark, scratch)
+    feed, deliveries = landing.feed(PRODUCT), landing.deliveries(PRODUCT)
+    for part in ("delivery_id < 3", "delivery_id >= 3"):
+        write_deliveries(feed.where(part), deliveries.where(part), PRODUCT, f"{scratch}/csv")
+    assert exact(read_deliveries(spark, f"{scratch}/csv", PRODUCT)) == sorted(map(repr, LINES))
+    with pytest.raises(FileExistsError, match="deliveries \\[2\\] have already landed"):
+        write_deliveries(feed, deliveries.where("delivery_id = 2"), PRODUCT, f"{scratch}/csv")
