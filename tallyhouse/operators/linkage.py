@@ -9,6 +9,10 @@ hold a linked pair exactly if they are no further apart than that, which needs
 only their ends. Names one edit apart are equal after at most one character is
 taken from each, so periods meet by those shortened names, of which a name has
 no more than it has characters.
+
+Spark does not foresee how many shortened names there are, and would take a
+large table of them for one small enough to send everywhere. So these joins
+ask for sorted sides.
 """
 
 from __future__ import annotations
@@ -49,7 +53,7 @@ def period_links(found: DataFrame, days: int = DAYS) -> DataFrame:
     a, b = keyed.alias("a"), keyed.alias("b")
     near = (F.date_diff("b.start", "a.end") <= days) & (F.date_diff("a.start", "b.end") <= days)
     return (
-        a.join(b, (F.col("a.region") == F.col("b.region")) & (F.col("a.short") == F.col("b.short")) & (F.col("a.id") < F.col("b.id")) & near)
+        a.join(b.hint("merge"), (F.col("a.region") == F.col("b.region")) & (F.col("a.short") == F.col("b.short")) & (F.col("a.id") < F.col("b.id")) & near)
         .where(F.levenshtein("a.name", "b.name", 1) == 1)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
@@ -74,7 +78,7 @@ def link_people(registrations: DataFrame, days: int = DAYS) -> DataFrame:
         "region", "name", "start", "n", F.coalesce("group", "id").alias("person_id")
     )
     sizes = people.groupBy("person_id").agg(F.sum("n").alias("registrations"))
-    by_date = dated.select(*key, "start").join(people.drop("n"), ["region", "name", "start"]).join(sizes, "person_id").drop("start")
+    by_date = dated.select(*key, "start").hint("merge").join(people.drop("n"), ["region", "name", "start"]).join(sizes, "person_id").drop("start")
     return compared.join(by_date, key, "left").select(
         ID, F.coalesce("person_id", ID).alias("person_id"), F.coalesce("registrations", F.lit(1)).cast("bigint").alias("registrations")
     )

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tallyhouse.operators.groups import linked_groups
-from tallyhouse.operators.linkage import link_people
+from tallyhouse.operators.linkage import link_people, period_links
 
 SCHEMA = "registration_id long, name string, region string, signup_date date, n long"
 
@@ -61,3 +61,10 @@ def test_long_chains_and_stars_are_one_group(spark):
     links = spark.createDataFrame([*chain, *star, (7, 7), (300, 260), (260, 300)], "a long, b long")
     got = {r["node"]: r["group"] for r in linked_groups(links).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in (5, *range(200, 260))} | {260: 260, 300: 260}
+
+
+def test_shortened_names_are_not_broadcast(spark, capsys):
+    day = "date'2024-01-01'"
+    period_links(spark.range(9).selectExpr("id", "string(id) name", "'x' region", f"{day} start", f"{day} end")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
