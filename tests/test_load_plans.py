@@ -3,9 +3,11 @@
 from tallyhouse.entities import PRODUCT
 from tallyhouse.operators.upsert import apply_lines
 from tallyhouse.operators.validate import accepted_lines, delivery_verdicts
+from tallyhouse.plans import staging
+from tallyhouse.plans.context import open_run
 from tallyhouse.sources.landing import Landing
 
-from .builders import PRODUCT_HEADER, delivery, write_tables
+from .builders import LOG_SCHEMA, PRODUCT_HEADER, delivery, write_tables
 
 
 def test_one_scan_of_the_lines_serves_the_upsert(spark, scratch):
@@ -26,3 +28,26 @@ def test_only_listed_cells_count_against_a_delivery(spark, scratch):
     landing = Landing(spark, write_tables(spark, scratch, log, {"product": lines}))
     found = delivery_verdicts(landing.deliveries(PRODUCT), landing.feed(PRODUCT), PRODUCT).orderBy("delivery_id")
     assert [(r["lines"], r["bad_lines"], r["accepted"]) for r in found.collect()] == [(1, 0, True), (3, 2, False), (0, 0, True)]
+
+
+def test_each_load_checks_only_the_lines_it_applies(spark, scratch, monkeypatch):
+    checked = []
+
+    def noted(deliveries, feed, ent):
+        checked.append(sorted(r[0] for r in feed.select("delivery_id").collect()))
+        return delivery_verdicts(deliveries, feed, ent)
+
+    monkeypatch.setattr(staging, "delivery_verdicts", noted)
+    log = [delivery(i, "product", PRODUCT_HEADER) for i in (1, 2, 3)]
+    landing, store = open_run(spark, write_tables(spark, scratch, log, {"product": [(i, 1, i, "pen", "office", "1") for i in (1, 2, 3)]}), "test")
+    staging.load_staging(landing, store, PRODUCT, max_deliveries=1)
+    staging.load_staging(landing, store, PRODUCT)
+    assert checked == [[1], [2, 3]]
+
+
+def test_lines_are_not_shuffled_by_delivery(spark, capsys):
+    feed = spark.createDataFrame([(1, 1, 5, "pen", "office", "1")], PRODUCT.feed_schema)
+    deliveries = spark.createDataFrame([delivery(1, "product", PRODUCT_HEADER)], LOG_SCHEMA)
+    accepted_lines(feed, deliveries, delivery_verdicts(deliveries, feed, PRODUCT)).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
+    assert "BroadcastHashJoin" in joins[0]
