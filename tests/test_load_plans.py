@@ -51,3 +51,17 @@ def test_lines_are_not_shuffled_by_delivery(spark, capsys):
     accepted_lines(feed, deliveries, delivery_verdicts(deliveries, feed, PRODUCT)).explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join " in line]
     assert "BroadcastHashJoin" in joins[0]
+
+
+def test_pending_deliveries_are_found_once(spark, scratch, monkeypatch):
+    read_again = []
+
+    def noted(deliveries, feed, ent):
+        read_again.extend(deliveries.inputFiles())
+        return delivery_verdicts(deliveries, feed, ent)
+
+    monkeypatch.setattr(staging, "delivery_verdicts", noted)
+    log = [delivery(1, "product", PRODUCT_HEADER)]
+    landing, store = open_run(spark, write_tables(spark, scratch, log, {"product": [(1, 1, 1, "pen", "office", "1")]}), "test")
+    assert staging.load_staging(landing, store, PRODUCT).applied == 1
+    assert read_again == []
