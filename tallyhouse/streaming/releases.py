@@ -49,10 +49,9 @@ def _apply(landing: Landing, store: TableStore, ent: Entity, ids: list[int]) ->
     applied = (store.meta(ent.staging) or {}).get("last_delivery_id")
     ids = [i for i in ids if applied is None or i > applied]
     if ids:
-        bounds = (ids[0], ids[-1])
-        these = F.col("delivery_id").between(*bounds)
+        these = F.col("delivery_id").between(ids[0], ids[-1])
         target, load_date = (DIMENSION, ARRIVAL) if ent is CUSTOMER else (FACTS, None)
-        process_run(store, ent, landing.deliveries(ent).where(these), landing.feed(ent).where(these), target, load_date, bounds=bounds)
+        process_run(store, ent, landing.deliveries(ent).where(these), landing.feed(ent).where(these), target, load_date)
 
 
 def _new_sales(store: TableStore, first: int) -> DataFrame:
