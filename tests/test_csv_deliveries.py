@@ -1,5 +1,7 @@
 """Landed CSV files keep every cell, and load into the warehouse."""
 
+import re
+
 import pytest
 
 from tallyhouse.entities import ENTITIES, PRODUCT
@@ -58,6 +60,28 @@ def test_records_may_cross_file_splits(spark, scratch):
         spark.conf.set(size, before)
 
 
+def test_text_without_line_breaks_in_cells_is_not_shuffled(spark, scratch, capsys):
+    # Made-up lines, in files of several splits each.
+    lines = [(i, n, n, f"pen, {n}", None, "1.5") for i in (1, 2) for n in range(1, 40)]
+    log = [delivery(i, "product", PRODUCT_HEADER) for i in (1, 2)]
+    landing = Landing(spark, write_tables(spark, f"{scratch}/in", log, {"product": lines}))
+    write_deliveries(landing.feed(PRODUCT), landing.deliveries(PRODUCT), PRODUCT, f"{scratch}/csv")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200")
+    try:
+        found = read_deliveries(spark, f"{scratch}/csv", PRODUCT)
+        assert exact(found) == sorted(map(repr, lines))
+    finally:
+        spark.conf.set(size, before)
+    capsys.readouterr()
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r" Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = [re.search(rf"\({n}\) Exchange\nInput.*", plan).group() for n in shuffles]
+    assert inputs and not [i for i in inputs if "value#" in i]
+
+
 def test_loading_files_equals_loading_feeds(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.001"
     landing, store = open_run(spark, source, "files")
