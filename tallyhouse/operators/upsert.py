@@ -12,7 +12,7 @@ any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import Entity
@@ -20,29 +20,53 @@ from tallyhouse.functions.cells import convert
 from tallyhouse.operators.validate import listed
 
 
-def line_order():
-    """Arrival order of a line: its delivery, then its position in the file."""
-    return F.struct("delivery_id", "line_no")
+def line_order() -> Column:
+    """Arrival order of a line as one number: its delivery, then its position in the file."""
+    return F.col("delivery_id").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.coalesce("line_no", F.lit(-1))
 
 
-def latest_cells(lines: DataFrame, ent: Entity, *within: str) -> DataFrame:
+def supplied_cells(ent: Entity) -> Column:
+    """A number with one bit for each column that the line's header lists."""
+    return sum((F.when(listed(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(ent.cell_names)), F.lit(0))
+
+
+def _supplied(ent: Entity) -> list[Column]:
+    """For each column, ``struct(v)`` of its value if its bit in ``supplied`` is set."""
+    return [
+        F.when(F.col("supplied").bitwiseAND(F.lit(1 << i)) != 0, F.struct(F.col(c).alias("v"))).alias(c)
+        for i, c in enumerate(ent.cell_names)
+    ]
+
+
+def latest_values(lines: DataFrame, ent: Entity, *within: str) -> DataFrame:
     """Per key (and the columns ``within``), the last supplied value of every column.
 
-    Returns the key plus one column per cell holding ``struct(v)``: the
-    converted value of the last line listing that column, or NULL when no
-    line lists it (a struct, so that a supplied NULL differs from "not
-    supplied").
+    ``supplied`` has one bit for each column that any of the lines lists; the
+    others are NULL. Cells are converted first and ordered by one number: lines
+    of numbers and times are then grouped by hashing, while Spark would sort
+    them to group text or structs, and would need more memory for each row.
     """
+    typed = lines.select(
+        ent.key,
+        *within,
+        *[convert(cell, F.col(cell.name)).alias(cell.name) for cell in ent.cells],
+        supplied_cells(ent).alias("supplied"),
+        line_order().alias("order"),
+    )
     last = [
-        F.max_by(F.struct(F.col(cell.name).alias("v")), F.when(listed(cell.name), line_order())).alias(cell.name)
-        for cell in ent.cells
-    ]
-    # Text is converted after the grouping, so only once for each value that stays.
-    typed = [
-        F.when(F.col(cell.name).isNotNull(), F.struct(convert(cell, F.col(f"{cell.name}.v")).alias("v"))).alias(cell.name)
-        for cell in ent.cells
+        F.max_by(c, F.when(F.col("supplied").bitwiseAND(F.lit(1 << i)) != 0, F.col("order"))).alias(c)
+        for i, c in enumerate(ent.cell_names)
     ]
-    return lines.groupBy(ent.key, *within).agg(*last).select(ent.key, *within, *typed)
+    return typed.groupBy(ent.key, *within).agg(F.bit_or("supplied").alias("supplied"), *last)
+
+
+def latest_cells(lines: DataFrame, ent: Entity, *within: str) -> DataFrame:
+    """The values from :func:`latest_values`, each as ``struct(v)``.
+
+    A column that no line lists is NULL instead, so a supplied NULL differs
+    from "not supplied".
+    """
+    return latest_values(lines, ent, *within).select(ent.key, *within, *_supplied(ent))
 
 
 def delivered_cells(lines: DataFrame, ent: Entity) -> DataFrame:
@@ -53,17 +77,13 @@ def delivered_cells(lines: DataFrame, ent: Entity) -> DataFrame:
     is converted and kept by itself: numbers and times are then grouped by
     hashing, while Spark would sort the lines to group structs or text.
     """
-    supplied = sum((F.when(listed(c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(ent.cell_names)), F.lit(0))
     last = [F.max_by(convert(cell, F.col(cell.name)), "line_no").alias(cell.name) for cell in ent.cells]
-    typed = [
-        F.when(F.col("supplied").bitwiseAND(F.lit(1 << i)) != 0, F.struct(F.col(c).alias("v"))).alias(c)
-        for i, c in enumerate(ent.cell_names)
-    ]
-    return lines.groupBy(ent.key, "delivery_id").agg(F.max(supplied).alias("supplied"), *last).select(ent.key, "delivery_id", *typed)
+    cells = lines.groupBy(ent.key, "delivery_id").agg(F.max(supplied_cells(ent)).alias("supplied"), *last)
+    return cells.select(ent.key, "delivery_id", *_supplied(ent))
 
 
 def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFrame:
-    """Staging after the updates from :func:`latest_cells`.
+    """Staging after the updates from :func:`latest_values`.
 
     Staged rows are streamed through a left join (all copies of a repeated
     key are updated alike; Spark's adaptive skew handling can split a hot
@@ -75,22 +95,17 @@ def apply_updates(staging: DataFrame, updates: DataFrame, ent: Entity) -> DataFr
     k = ent.key
     s = staging.alias("s")
     u = updates.where(F.col(k).isNotNull()).alias("u")
+    changed = [F.when(F.col("u.supplied").bitwiseAND(F.lit(1 << i)) != 0, F.col(f"u.{c}")) for i, c in enumerate(ent.cell_names)]
     kept = s.join(u, F.col(f"s.{k}") == F.col(f"u.{k}"), "left").select(
-        F.col(f"s.{k}").alias(k),
-        *[
-            F.when(F.col(f"u.{c}").isNotNull(), F.col(f"u.{c}.v"))
-            .otherwise(F.col(f"s.{c}"))
-            .alias(c)
-            for c in ent.cell_names
-        ],
+        F.col(f"s.{k}").alias(k), *[new.otherwise(F.col(f"s.{c}")).alias(c) for new, c in zip(changed, ent.cell_names)]
     )
     known = staging.select(F.col(k).alias("staged_key")).distinct()
     new = u.join(known, F.col(f"u.{k}") == F.col("staged_key"), "left").where(F.col("staged_key").isNull()).select(
-        F.col(k), *[F.col(f"{c}.v").alias(c) for c in ent.cell_names]
+        k, *[new.alias(c) for new, c in zip(changed, ent.cell_names)]
     )
     return kept.unionByName(new)
 
 
 def apply_lines(staging: DataFrame, lines: DataFrame, ent: Entity) -> DataFrame:
     """Staging after applying accepted lines (with their ``header``)."""
-    return apply_updates(staging, latest_cells(lines, ent), ent)
+    return apply_updates(staging, latest_values(lines, ent), ent)

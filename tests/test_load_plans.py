@@ -1,13 +1,15 @@
 """What the staging loads read, and how they judge deliveries."""
 
-from tallyhouse.entities import PRODUCT
+import datetime as dt
+
+from tallyhouse.entities import PRODUCT, SALE
 from tallyhouse.operators.upsert import apply_lines
 from tallyhouse.operators.validate import accepted_lines, delivery_verdicts
 from tallyhouse.plans import staging
 from tallyhouse.plans.context import open_run
 from tallyhouse.sources.landing import Landing
 
-from .builders import LOG_SCHEMA, PRODUCT_HEADER, delivery, write_tables
+from .builders import LOG_SCHEMA, PRODUCT_HEADER, SALE_HEADER, delivery, write_tables
 
 
 def test_one_scan_of_the_lines_serves_the_upsert(spark, scratch):
@@ -65,3 +67,14 @@ def test_pending_deliveries_are_found_once(spark, scratch, monkeypatch):
     landing, store = open_run(spark, write_tables(spark, scratch, log, {"product": [(1, 1, 1, "pen", "office", "1")]}), "test")
     assert staging.load_staging(landing, store, PRODUCT).applied == 1
     assert read_again == []
+
+
+def test_sales_are_grouped_by_hashing(spark):
+    late = 2**63 - 1
+    headers = [(1, SALE_HEADER), (late, ["transaction_id", "amount"])]
+    # Made-up sales: ids and line numbers as large as they can be, and a supplied NULL.
+    feed = [(1, late, 5, 7, 8, "1", "2025-01-01 00:00:00"), (1, 3, 5, 6, 6, "9", None), (late, 2, 5, 1, 1, None, None), (late, None, 5, 1, 1, "4", None)]
+    lines = spark.createDataFrame(feed, SALE.feed_schema).join(spark.createDataFrame(headers, "delivery_id bigint, header array<string>"), "delivery_id")
+    out = apply_lines(spark.createDataFrame([(5, 1, 1, 1.0, None)], SALE.staging_schema), lines, SALE)
+    assert [tuple(r) for r in out.collect()] == [(5, 7, 8, None, dt.datetime(2025, 1, 1))]
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
